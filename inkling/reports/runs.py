@@ -98,3 +98,12 @@ def vocabulary_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per run: the running total over all runs is a small single-partition window.
     w = Window.orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
     return growth.select("run_id", "names", "new_names", F.sum("new_names").over(w).cast("long").alias("vocabulary"))
+
+
+def cumulative_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the runs in start order, upserting each run's report into a running totals table."""
+    from inkling.plans.cumulative import replay_into_totals
+    from inkling.session import new_work_folder
+
+    order = read_runs(spark, tables_dir).select("run_id", "started_at")
+    return replay_into_totals(spark, run_word_counts(spark, tables_dir), order, new_work_folder(spark, "run-totals"))

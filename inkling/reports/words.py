@@ -194,3 +194,63 @@ def word_count_unique_content(spark: SparkSession, tables_dir: str) -> DataFrame
     unique = objects.keep_one_per(files, ["_digest"], ["file_id"]).drop("_digest")
     texts = objects.with_text(objects.spread(unique, listing)).select("text")
     return counts.count_per_element(tokens.tokenize(texts))
+
+
+def approx_top_names(spark: SparkSession, tables_dir: str, share: float = 0.01, max_items: int = 16384) -> DataFrame:
+    """Tokens above ``share`` of all tokens, from a mergeable frequent-items sketch.
+
+    The sketch tracks at most ``max_items`` items per task, so memory stays
+    bounded however large the vocabulary. Its count error is about
+    3.5 / ``max_items`` of the total, far below the margin between ``share`` and
+    the 0.9 x ``share`` floor, so reporting estimates at or above 0.95 x
+    ``share`` keeps every true heavy hitter and no light token.
+    """
+    toks = pending_tokens(spark, tables_dir)
+    k = int(1 / share) * 10
+    sk = toks.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(token, {k}, {max_items})").alias("top"))
+    items = sk.select("total", F.explode("top").alias("t"))
+    return items.where(F.col("t.count") >= F.col("total") * F.lit(share * 0.95)).select(
+        F.col("t.item").alias("name"), F.col("t.count").cast("long").alias("est_count")
+    )
+
+
+def file_token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_id, tokens)``: each pending file's non-empty tokens as an array, built in place.
+
+    Tokenizing inside the row (split, filter, strip) needs no grouping of
+    token rows back into files.
+    """
+    texts = pending_texts(spark, tables_dir, ("file_id",))
+    pieces = F.when(tx.has_text(F.col("text")), tx.split_pieces(F.col("text")))
+    kept = F.filter(pieces, lambda p: ~tx.is_stop_piece(p))
+    toks = F.filter(F.transform(kept, tx.strip_non_word), lambda t: t != "")
+    return texts.select("file_id", toks.alias("tokens")).where(F.size("tokens") > 0)
+
+
+def cluster_files_by_words(spark: SparkSession, tables_dir: str, k: int = 8, features: int = 1 << 18, seed: int = 7) -> DataFrame:
+    """Topic clusters of pending files: k-means over TF-IDF vectors of their tokens.
+
+    Vectors are hashed (``features`` buckets) and L2-normalized, so the
+    Euclidean k-means behaves like cosine similarity. Files without tokens
+    are left out. Returns ``(file_id, cluster, top_terms)`` where
+    ``top_terms`` are the five most frequent tokens of the file's cluster.
+    """
+    from pyspark.ml import Pipeline as MLStages
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
+
+    docs = file_token_arrays(spark, tables_dir)
+    stages = MLStages(
+        stages=[
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
+            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+            Normalizer(inputCol="tfidf", outputCol="features"),
+            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20),
+        ]
+    )
+    assigned = stages.fit(docs).transform(docs).select("file_id", F.col("cluster").cast("int").alias("cluster"), "tokens")
+    terms = counts.count_per_element(assigned.select("cluster", F.explode("tokens").alias("token")), by=("cluster",))
+    top = counts.rank_by_count(terms, 5, by=("cluster",)).groupBy("cluster").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "name"))).alias("_t")
+    ).select("cluster", F.transform("_t", lambda t: t["name"]).alias("top_terms"))
+    return assigned.select("file_id", "cluster").join(F.broadcast(top), "cluster", "left").select("file_id", "cluster", "top_terms")
