@@ -34,3 +34,11 @@ def run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_failures(spark, tables_dir)
+
+
+# DuckDB statement that states what ``to_output_records`` returns.
+TO_OUTPUT_RECORDS_SQL = """
+SELECT path AS name, size_bytes AS count,
+       CASE WHEN size_bytes IS NULL THEN 'count is null' WHEN path IS NULL THEN 'name is null' END AS error
+FROM object_notices
+"""

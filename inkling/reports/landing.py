@@ -170,3 +170,103 @@ def archived_files_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_runs(spark, tables_dir).select("bucket", "started_at", "run_id")
     found = asof_lookup(moved, runs, ["bucket"], "moved_at", "started_at", "run_id", ["run_id"], "previous")
     return found.select("file_id", "moved_at", "run_id")
+
+
+# DuckDB statements that state what the reports above return, over the tables
+# registered as views under their own names. Tests compare the reports with them.
+
+_PENDING_KEYS_SQL = """
+SELECT DISTINCT file_id, bucket, path, 'gs://' || bucket || '/' || path AS uri
+FROM inbox_files WHERE NOT ends_with(path, '/') AND NOT contains(path, '/processed/')
+"""
+
+_DEST_SQL = """
+CASE WHEN contains(regexp_extract(uri, '([^/]*)$', 1), '.')
+     THEN regexp_extract(uri, '^(.*/)', 1) || 'processed/' || regexp_extract(regexp_extract(uri, '([^/]*)$', 1), '^(.*)\\.[^.]*$', 1)
+          || '-processed-20260501000000' || regexp_extract(regexp_extract(uri, '([^/]*)$', 1), '(\\.[^.]*)$', 1)
+     ELSE regexp_extract(uri, '^(.*/)', 1) || 'processed/' || regexp_extract(uri, '([^/]*)$', 1) || '-processed-20260501000000'
+END
+"""
+
+MATCH_FILES_SQL = """
+SELECT DISTINCT 'gs://' || bucket || '/' || path AS uri FROM inbox_files
+WHERE NOT ends_with(path, '/')
+  AND regexp_full_match('gs://' || bucket || '/' || path, 'gs://inbox-east-3f/in/[^/]*')
+"""
+
+EXCLUDE_PROCESSED_SQL = "SELECT DISTINCT file_id, bucket, path FROM inbox_files WHERE NOT contains(path, '/processed/')"
+
+EXTRACT_FILE_PATHS_SQL = f"SELECT file_id, uri FROM ({_PENDING_KEYS_SQL})"
+
+DISTINCT_PATHS_SQL = f"SELECT DISTINCT uri FROM ({_PENDING_KEYS_SQL})"
+
+PLAN_ARCHIVE_SQL = f"SELECT uri, {_DEST_SQL} AS dest FROM (SELECT DISTINCT uri FROM ({_PENDING_KEYS_SQL}))"
+
+ARCHIVE_COLLISIONS_SQL = f"""
+WITH plan AS ({PLAN_ARCHIVE_SQL}),
+shared AS (SELECT dest, count(*) AS n FROM plan GROUP BY dest),
+existing AS (SELECT DISTINCT 'gs://' || bucket || '/' || path AS dest FROM inbox_files)
+SELECT p.uri, p.dest, CASE WHEN s.n > 1 THEN 'shared' ELSE 'exists' END AS reason
+FROM plan p JOIN shared s USING (dest)
+WHERE s.n > 1 OR p.dest IN (SELECT dest FROM existing)
+"""
+
+SPECIAL_OBJECTS_SQL = """
+SELECT file_id, path, kind FROM (
+  SELECT DISTINCT file_id, path,
+         CASE WHEN ends_with(path, '/') THEN 'folder'
+              WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[_.]') THEN 'hidden' END AS kind
+  FROM inbox_files) WHERE kind IS NOT NULL
+"""
+
+LATE_FILES_SQL = f"""
+WITH f AS (
+  SELECT file_id, (modified_at AT TIME ZONE 'UTC')::DATE AS modified_day,
+         try_cast(regexp_extract(path, '^in/[^/]+/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/', 1) || '-' ||
+                  regexp_extract(path, '^in/[^/]+/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/', 2) || '-' ||
+                  regexp_extract(path, '^in/[^/]+/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/', 3) AS DATE) AS folder_day
+  FROM (SELECT DISTINCT file_id, path, modified_at FROM inbox_files
+        WHERE NOT ends_with(path, '/') AND NOT contains(path, '/processed/'))
+  WHERE regexp_matches(path, '^in/[^/]+/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/'))
+SELECT file_id, folder_day, modified_day, CAST(modified_day - folder_day AS INTEGER) AS days_late
+FROM f WHERE folder_day IS NOT NULL AND folder_day < modified_day
+"""
+
+LANDING_INVENTORY_SQL = """
+SELECT bucket,
+       CASE WHEN starts_with(path, 'in/') THEN coalesce(regexp_extract(path, '^in/([^/]*)/', 1), '') END AS folder,
+       count(*) FILTER (WHERE NOT contains(path, '/processed/')) AS pending_files,
+       count(*) FILTER (WHERE contains(path, '/processed/')) AS archived_files,
+       coalesce(sum(size_bytes) FILTER (WHERE NOT contains(path, '/processed/')), 0) AS pending_bytes,
+       coalesce(sum(size_bytes) FILTER (WHERE contains(path, '/processed/')), 0) AS archived_bytes
+FROM (SELECT DISTINCT file_id, bucket, path, size_bytes FROM inbox_files WHERE NOT ends_with(path, '/'))
+GROUP BY ALL
+"""
+
+SOURCE_VARIANTS_SQL = """
+WITH s AS (SELECT DISTINCT file_id, source FROM inbox_files WHERE source IS NOT NULL),
+n AS (SELECT lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')) AS normalized, source, file_id FROM s)
+SELECT normalized, list_sort(list_distinct(list(source))) AS spellings, count(DISTINCT file_id) AS files
+FROM n GROUP BY normalized HAVING count(DISTINCT source) >= 2
+"""
+
+DUPLICATE_CONTENT_GROUPS_SQL = """
+WITH f AS (SELECT DISTINCT file_id, content FROM inbox_files
+           WHERE NOT ends_with(path, '/') AND NOT contains(path, '/processed/')),
+g AS (SELECT content, min(file_id) AS group_id, count(*) AS copies FROM f GROUP BY content HAVING count(*) > 1)
+SELECT f.file_id, g.group_id, g.copies FROM f JOIN g USING (content)
+"""
+
+ARCHIVED_FILES_BY_RUN_SQL = """
+WITH o AS (
+  SELECT file_id, bucket,
+         list_filter(list_transform(regexp_extract_all(regexp_extract(path, '([^/]*)$', 1), '-processed-([0-9]{14})', 1),
+                                    lambda s: try_strptime(s || '+00', '%Y%m%d%H%M%S%z')), lambda t: t IS NOT NULL) AS stamps
+  FROM (SELECT DISTINCT file_id, bucket, path FROM inbox_files
+        WHERE contains(path, '/processed/') AND NOT ends_with(path, '/'))),
+m AS (SELECT file_id, bucket, stamps[-1] AS moved_at FROM o WHERE len(stamps) > 0)
+SELECT m.file_id, m.moved_at,
+       (SELECT r.run_id FROM etl_runs r WHERE r.bucket = m.bucket AND r.started_at <= m.moved_at
+        ORDER BY r.started_at DESC, r.run_id DESC LIMIT 1) AS run_id
+FROM m
+"""

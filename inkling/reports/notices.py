@@ -92,3 +92,82 @@ def hourly_arrivals_watermarked(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.word_count(spark, _source(tables_dir), read_listing(spark, tables_dir))
+
+
+# DuckDB statements that state what the reports above return, over the tables
+# registered as views under their own names. Tests compare the reports with them.
+
+_MESSAGES_SQL = "(SELECT * EXCLUDE (delivery_attempt) FROM object_notices QUALIFY row_number() OVER (PARTITION BY notice_id ORDER BY delivery_attempt) = 1)"
+
+_NEW_FILES_SQL = f"""(SELECT * FROM {_MESSAGES_SQL}
+  WHERE event_type = 'OBJECT_FINALIZE' AND NOT ends_with(path, '/') AND NOT contains(path, '/processed/'))"""
+
+LATE_NOTICES_PER_DAY_SQL = f"""
+SELECT bucket, (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(publish_time) - epoch_us(event_time) > 3600000000) AS late,
+       count(*) FILTER (WHERE publish_time < event_time) AS early
+FROM {_MESSAGES_SQL} GROUP BY ALL
+"""
+
+RECONCILE_NOTICES_WITH_LISTING_SQL = f"""
+SELECT DISTINCT file_id, 'not_announced' AS issue FROM inbox_files
+WHERE NOT ends_with(path, '/')
+  AND file_id NOT IN (SELECT file_id FROM {_MESSAGES_SQL} WHERE event_type = 'OBJECT_FINALIZE')
+UNION ALL
+SELECT DISTINCT file_id, 'not_listed' FROM {_MESSAGES_SQL}
+WHERE event_type = 'OBJECT_FINALIZE'
+  AND file_id NOT IN (SELECT file_id FROM inbox_files)
+  AND file_id NOT IN (SELECT file_id FROM {_MESSAGES_SQL} WHERE event_type = 'OBJECT_DELETE')
+"""
+
+UPLOAD_SESSIONS_PER_SOURCE_SQL = f"""
+WITH m AS (SELECT source, event_time FROM {_MESSAGES_SQL} WHERE event_type = 'OBJECT_FINALIZE' AND source IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                      OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+      FROM m WINDOW w AS (PARTITION BY source ORDER BY event_time)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY source ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT source, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS uploads
+FROM s GROUP BY source, session
+"""
+
+DEDUPE_NOTICES_SQL = """
+SELECT notice_id, any_value(bucket) AS bucket, any_value(path) AS path, any_value(file_id) AS file_id,
+       any_value(event_type) AS event_type, any_value(event_time) AS event_time,
+       any_value(publish_time) AS publish_time, count(*) AS deliveries, max(delivery_attempt) AS max_attempt
+FROM object_notices GROUP BY notice_id
+"""
+
+CURRENT_OBJECTS_FROM_NOTICES_SQL = f"""
+SELECT bucket, path, file_id, event_time, event_type = 'OBJECT_FINALIZE' AS live
+FROM {_MESSAGES_SQL} WHERE event_type IN ('OBJECT_FINALIZE', 'OBJECT_DELETE')
+QUALIFY row_number() OVER (PARTITION BY bucket, path
+                           ORDER BY event_time DESC, file_id DESC, event_type = 'OBJECT_DELETE' DESC) = 1
+"""
+
+STREAM_NEW_FILE_MANIFEST_SQL = f"""
+SELECT file_id, arg_min(bucket, notice_id) AS bucket, arg_min(path, notice_id) AS path,
+       min(publish_time) AS first_publish_time
+FROM {_NEW_FILES_SQL} GROUP BY file_id
+"""
+
+STREAM_ARCHIVE_MOVES_SQL = f"""
+WITH m AS (SELECT file_id, 'gs://' || bucket || '/' || path AS uri,
+                  strftime(publish_time AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') AS ts
+           FROM {_NEW_FILES_SQL} QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY notice_id) = 1)
+SELECT file_id, uri,
+       CASE WHEN contains(regexp_extract(uri, '([^/]*)$', 1), '.')
+            THEN regexp_extract(uri, '^(.*/)', 1) || 'processed/' || regexp_extract(regexp_extract(uri, '([^/]*)$', 1), '^(.*)\\.[^.]*$', 1)
+                 || '-processed-' || ts || regexp_extract(regexp_extract(uri, '([^/]*)$', 1), '(\\.[^.]*)$', 1)
+            ELSE regexp_extract(uri, '^(.*/)', 1) || 'processed/' || regexp_extract(uri, '([^/]*)$', 1) || '-processed-' || ts
+       END AS dest
+FROM m
+"""
+
+HOURLY_ARRIVALS_WATERMARKED_SQL = f"""
+WITH m AS (SELECT bucket, file_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, publish_time
+           FROM {_MESSAGES_SQL} WHERE event_type = 'OBJECT_FINALIZE')
+SELECT bucket, window_start,
+       count(DISTINCT file_id) FILTER (WHERE publish_time < window_start + INTERVAL 3 HOUR) AS files,
+       count(*) FILTER (WHERE publish_time >= window_start + INTERVAL 3 HOUR) AS late
+FROM m GROUP BY ALL
+"""

@@ -43,3 +43,12 @@ def write_failure_log(spark: SparkSession, tables_dir: str, run_time: datetime =
     folder = new_work_folder(spark, "error-log")
     location = out.write_failure_log(log_failures(spark, tables_dir), f"{folder}/", run_time)
     return out.read_failure_log(spark, location)
+
+
+# DuckDB statement that states the lines of the written error log.
+WRITE_FAILURE_LOG_SQL = """
+SELECT 'count is null' AS message FROM object_notices WHERE size_bytes IS NULL
+UNION ALL
+SELECT 'Empty Text was passed' FROM (SELECT DISTINCT file_id FROM inbox_files
+  WHERE NOT ends_with(path, '/') AND NOT contains(path, '/processed/') AND octet_length(content) = 0)
+"""

@@ -107,3 +107,62 @@ def cumulative_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     order = read_runs(spark, tables_dir).select("run_id", "started_at")
     return replay_into_totals(spark, run_word_counts(spark, tables_dir), order, new_work_folder(spark, "run-totals"))
+
+
+# DuckDB statements that state what the reports above return, over the tables
+# registered as views under their own names. Tests compare the reports with them.
+
+_GLOB_REGEX_SQL = "'^' || replace(replace(regexp_escape(input_glob), '\\*\\*', '.*'), '\\*', '[^/]*') || '$'"
+
+_CANDIDATES_SQL = f"""
+WITH f AS (SELECT DISTINCT file_id, bucket, path, modified_at FROM inbox_files
+           WHERE NOT ends_with(path, '/') AND NOT contains(path, '/processed/')),
+c AS (SELECT f.file_id, r.run_id, r.started_at FROM f JOIN etl_runs r
+      ON r.bucket = f.bucket AND r.status = 'SUCCEEDED' AND r.started_at > f.modified_at
+      AND regexp_matches('gs://' || f.bucket || '/' || f.path, {_GLOB_REGEX_SQL}))
+"""
+
+VALIDATE_RUN_OPTIONS_SQL = """
+SELECT run_id,
+       input_glob IS NOT NULL AND success_prefix IS NOT NULL AND failure_prefix IS NOT NULL AS valid,
+       CASE WHEN input_glob IS NULL THEN 'input_glob' WHEN success_prefix IS NULL THEN 'success_prefix'
+            WHEN failure_prefix IS NULL THEN 'failure_prefix' END AS missing_option
+FROM etl_runs
+"""
+
+RUN_OUTPUT_NAMES_SQL = """
+SELECT run_id, ts, success_prefix || 'word-count-' || ts || '.csv' AS report_path,
+       failure_prefix || 'word-count-error-' || ts AS error_log_path
+FROM (SELECT *, strftime(started_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') AS ts FROM etl_runs)
+"""
+
+RECOVER_FAILED_RUNS_SQL = """
+SELECT f.run_id, r.run_id AS recovered_by,
+       CAST(floor(epoch_us(r.started_at) / 60e6 - epoch_us(f.started_at) / 60e6) AS BIGINT) AS gap_minutes
+FROM etl_runs f
+LEFT JOIN LATERAL (SELECT run_id, started_at FROM etl_runs s
+                   WHERE s.bucket = f.bucket AND s.status = 'SUCCEEDED' AND s.started_at > f.started_at
+                   ORDER BY s.started_at, s.run_id LIMIT 1) r ON TRUE
+WHERE f.status IN ('FAILED', 'CANCELLED')
+"""
+
+NEXT_RUN_BACKLOG_SQL = """
+WITH f AS (SELECT DISTINCT file_id, bucket, path, modified_at FROM inbox_files
+           WHERE NOT ends_with(path, '/') AND NOT contains(path, '/processed/')),
+l AS (SELECT bucket, max(started_at) AS last FROM etl_runs WHERE status = 'SUCCEEDED' GROUP BY bucket)
+SELECT f.file_id, f.bucket, f.path, f.modified_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch_us(f.modified_at)) / 60e6) AS BIGINT) AS backlog_minutes
+FROM f LEFT JOIN l USING (bucket) WHERE l.last IS NULL OR f.modified_at >= l.last
+"""
+
+ASSIGN_FILES_TO_RUNS_SQL = f"""
+{_CANDIDATES_SQL}
+SELECT f.file_id, (SELECT run_id FROM c WHERE c.file_id = f.file_id ORDER BY started_at, run_id LIMIT 1) AS run_id
+FROM f
+"""
+
+STALE_PENDING_FILES_SQL = f"""
+{_CANDIDATES_SQL}
+SELECT file_id, count(*) AS missed_runs, arg_min(run_id, (started_at, run_id)) AS first_missed_run
+FROM c GROUP BY file_id
+"""
