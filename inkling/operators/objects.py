@@ -83,6 +83,21 @@ def spread(df: DataFrame, scan: DataFrame, key: str = "file_id") -> DataFrame:
     return df.repartition(want, key)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several branches of a report: plans that
+    contain Python steps are not shared between branches, so each branch would
+    otherwise decode and tokenize everything again. The checkpoint keeps the
+    partitioning, and cuts the lineage so a lost executor does not trigger a
+    recomputation from the scan.
+    """
+    from inkling.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def pending_files(objects: DataFrame, path: str = "path") -> DataFrame:
     """Files a run would ingest: neither folder placeholders nor already archived."""
     return objects.where(is_ingestable(F.col(path)))

@@ -42,14 +42,19 @@ def split_tokens(df: DataFrame, text: str = "text", position: str = "position",
     return df.select(*cols, F.posexplode(_pieces_of_non_blank(text)).alias(position, piece))
 
 
-def split_pieces_only(df: DataFrame, text: str = "text", piece: str = "piece") -> DataFrame:
-    """Like ``split_tokens`` without positions, for counting."""
+def split_pieces_only(df: DataFrame, text: str = "text", piece: str = "piece", keep_blank: bool = False) -> DataFrame:
+    """Like ``split_tokens`` without positions, for counting.
+
+    With ``keep_blank``, a text without pieces still gives one row, with a null piece.
+    """
     cols = [c for c in df.columns if c != text]
-    return df.select(*cols, F.explode(_pieces_of_non_blank(text)).alias(piece))
+    explode = F.explode_outer if keep_blank else F.explode
+    return df.select(*cols, explode(_pieces_of_non_blank(text)).alias(piece))
 
 
 def remove_stop_words(df: DataFrame, piece: str = "piece", stop_words=tx.STOP_WORDS) -> DataFrame:
-    return df.where(~tx.is_stop_piece(F.col(piece), stop_words))
+    """Drop stop pieces; null pieces (placeholders of blank texts) are kept."""
+    return df.where(F.col(piece).isNull() | ~tx.is_stop_piece(F.col(piece), stop_words))
 
 
 def strip_non_word(df: DataFrame, piece: str = "piece", token: str = "token") -> DataFrame:
@@ -57,9 +62,13 @@ def strip_non_word(df: DataFrame, piece: str = "piece", token: str = "token") ->
     return df.select(*cols, tx.strip_non_word(F.col(piece)).alias(token))
 
 
-def tokenize(df: DataFrame, text: str = "text", token: str = "token", with_position: bool = False) -> DataFrame:
-    """Text rows -> token rows (blank texts give none; empty tokens are kept)."""
-    pieces = split_tokens(df, text) if with_position else split_pieces_only(df, text)
+def tokenize(df: DataFrame, text: str = "text", token: str = "token", with_position: bool = False, keep_blank: bool = False) -> DataFrame:
+    """Text rows -> token rows (empty tokens are kept).
+
+    Blank texts give no rows, or with ``keep_blank`` one row with a null token,
+    so per-text reports can include them without joining back to the texts.
+    """
+    pieces = split_tokens(df, text) if with_position else split_pieces_only(df, text, keep_blank=keep_blank)
     return strip_non_word(remove_stop_words(pieces), token=token)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkling.functions.text import has_text
+from inkling.functions.text import has_text, split_pieces
 from inkling.functions.times import instant_literal, utc_instant, utc_stamp, whole_minutes_between
 from inkling.operators import counts, runs as R, tokens
 from inkling.operators.asof import asof_lookup
@@ -77,13 +77,28 @@ def run_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: files taken, blank ones among them, tokens and distinct names; zeros for idle runs.
+
+    One pass: every taken file adds a marker row (null token, carrying its
+    blank flag) next to its tokens, so a single aggregation by run and token
+    yields both the file and the token figures.
+    """
     runs = read_runs(spark, tables_dir).select("run_id")
     texts = _assigned_texts(spark, tables_dir).select("run_id", "text")
-    taken = texts.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("files"), F.count(F.when(~has_text(F.col("text")), F.lit(1))).alias("blank_files")
+    pieces = F.coalesce(F.when(has_text(F.col("text")), split_pieces(F.col("text"))), F.array().cast("array<string>"))
+    # The blank flag is computed before the explode, so the text itself is not
+    # carried along on every token row.
+    flagged = texts.select("run_id", (~has_text(F.col("text"))).cast("long").alias("_blank"), pieces.alias("_pieces"))
+    with_marker = flagged.select("run_id", "_blank", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("_pieces"))).alias("piece"))
+    toks = tokens.strip_non_word(tokens.remove_stop_words(with_marker))
+    per_token = toks.groupBy("run_id", "token").agg(F.count(F.lit(1)).alias("n"), F.sum("_blank").alias("b"))
+    per_run = per_token.groupBy("run_id").agg(
+        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("files"),
+        F.sum(F.when(F.col("token").isNull(), F.col("b"))).alias("blank_files"),
+        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("tokens"),
+        F.count("token").alias("names"),
     )
-    words = run_word_counts(spark, tables_dir).groupBy("run_id").agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("names"))
-    out = runs.join(taken, "run_id", "left").join(words, "run_id", "left")
+    out = runs.join(per_run, "run_id", "left")
     return out.select("run_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("files", "blank_files", "tokens", "names")])
 
 

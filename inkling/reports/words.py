@@ -19,11 +19,19 @@ from inkling.sources.tables import read_listing
 _META = ("file_id", "bucket", "path", "source", "modified_at", "size_bytes")
 
 
-def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """``(keep..., text)`` for every ingestable file, blank ones included."""
+def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file_id",), by_file: bool = False) -> DataFrame:
+    """``(keep..., text)`` for every ingestable file, blank ones included.
+
+    With ``by_file`` the decoded texts are hash-partitioned by ``file_id``, so
+    every later per-file aggregation or window runs without another shuffle.
+    Moving the text once is cheaper than moving per-file token counts twice.
+    """
     listing = read_listing(spark, tables_dir)
-    files = objects.ingestable_files(listing.select(*sorted(set(keep) | {"file_id", "path", "content"}), "_src", "_row"))
+    cols = sorted(set(keep) | {"file_id", "path", "content"})
+    files = objects.ingestable_files(listing.select(*cols, "_src", "_row"))
     files = objects.spread(files, listing)
+    if by_file:
+        return objects.with_text(files).repartition("file_id").select(*keep, "text")
     return objects.with_text(files).select(*keep, "text")
 
 
@@ -45,21 +53,19 @@ def count_per_element(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.count_per_element(pending_tokens(spark, tables_dir, ("file_id",)), by=("file_id",))
+    """Occurrences of each token within each file (texts are partitioned by file first)."""
+    texts = pending_texts(spark, tables_dir, ("file_id",), by_file=True)
+    return counts.count_per_element(tokens.tokenize(texts), by=("file_id",))
 
 
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: tokens, distinct tokens and empty tokens (blank files give zeros)."""
-    texts = pending_texts(spark, tables_dir, ("file_id",))
-    per_file = counts.count_per_element(tokens.tokenize(texts), by=("file_id",))
-    stats = per_file.groupBy("file_id").agg(
-        F.sum("count").alias("tokens"),
-        F.count(F.lit(1)).alias("names"),
-        F.sum(F.when(F.col("name") == "", F.col("count")).otherwise(F.lit(0))).alias("empty_tokens"),
-    )
-    files = texts.select("file_id")
-    return files.join(stats, "file_id", "left").select(
-        "file_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tokens", "names", "empty_tokens")]
+    """Per file: tokens, distinct tokens and empty tokens (blank files give zeros), in one pass."""
+    texts = pending_texts(spark, tables_dir, ("file_id",), by_file=True)
+    per_name = tokens.tokenize(texts, keep_blank=True).groupBy("file_id", "token").agg(F.count("token").alias("n"))
+    return per_name.groupBy("file_id").agg(
+        F.sum("n").cast("long").alias("tokens"),
+        F.count("token").cast("long").alias("names"),
+        F.coalesce(F.sum(F.when(F.col("token") == "", F.col("n"))), F.lit(0)).cast("long").alias("empty_tokens"),
     )
 
 
@@ -91,7 +97,7 @@ def top_words_per_source(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def tfidf_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per file, the ``k`` tokens with the highest tf * ln(N / df); the empty token is ignored."""
     per_file = word_count_per_file(spark, tables_dir).where(F.col("name") != "")
-    per_file = per_file.withColumn("file_tokens", F.sum("count").over(Window.partitionBy("file_id")))
+    per_file = objects.materialize(per_file.withColumn("file_tokens", F.sum("count").over(Window.partitionBy("file_id"))))
     df = counts.document_frequency(per_file)
     n_files = per_file.select(F.count_distinct("file_id")).scalar()
     scored = per_file.join(df, "name").select(
@@ -123,7 +129,7 @@ def vocabulary_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_word_candidates(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
     """Non-empty tokens found in at least ``min_share`` of the files that have tokens."""
-    per_file = word_count_per_file(spark, tables_dir)
+    per_file = objects.materialize(word_count_per_file(spark, tables_dir))
     n_files = per_file.select(F.count_distinct("file_id")).scalar()
     df = counts.document_frequency(per_file.where(F.col("name") != ""))
     return df.where(F.col("files") >= n_files * F.lit(min_share)).select(
