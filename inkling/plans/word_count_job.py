@@ -46,8 +46,13 @@ def select_files(spark: SparkSession, input_glob: str, include_hidden: bool = Tr
 
 
 def count_files(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(word counts, failures)`` of ``(path, text)`` rows, as the report and log need them."""
-    validated = tokens.validate_documents(texts)
+    """``(word counts, failures)`` of ``(path, text)`` rows, as the report and log need them.
+
+    Blank texts are dropped silently first (their files are still archived),
+    so validation only sees texts with content; it stays as the guard for
+    callers that feed texts in directly.
+    """
+    validated = tokens.validate_documents(tokens.drop_blank_documents(texts))
     text_failures = FL.failures_of(validated, "validate", F.col("path"))
     words = counts.count_per_element(tokens.tokenize(validated.where(F.col("error").isNull()).select("text")))
     records = FL.to_output_records(words.select(F.col("name").alias("key"), F.col("count").alias("value")))

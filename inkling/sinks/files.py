@@ -48,7 +48,10 @@ def _write_one_file(df: DataFrame, target: str, write) -> str:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     fs.mkdirs(dest.getParent())
-    if not fs.rename(parts[0], dest):
+    # On checksummed file systems (the local one) rename the bare file: its
+    # checksum stays in the staging folder and goes away with it.
+    raw = fs.getRawFileSystem() if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs) else fs
+    if not raw.rename(parts[0], dest):
         raise RuntimeError(f"could not move the output to {target}")
     sfs.delete(spath, True)
     return target
