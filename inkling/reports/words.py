@@ -260,3 +260,31 @@ def cluster_files_by_words(spark: SparkSession, tables_dir: str, k: int = 8, fea
         F.array_sort(F.collect_list(F.struct("rank", "name"))).alias("_t")
     ).select("cluster", F.transform("_t", lambda t: t["name"]).alias("top_terms"))
     return assigned.select("file_id", "cluster").join(F.broadcast(top), "cluster", "left").select("file_id", "cluster", "top_terms")
+
+
+def word_count_of_table(spark: SparkSession, tables_dir: str, table: str, text: str = "text", key: str | None = None) -> DataFrame:
+    """The job's token counts over any table with a text column (one row = one whole text)."""
+    from inkling.sources.tables import read_table
+
+    scan = read_table(spark, tables_dir, table)
+    texts = scan.select(*([key] if key else []), F.col(text).alias("text"))
+    if key:
+        texts = objects.spread(texts, scan, key=key)
+    return counts.count_per_element(tokens.tokenize(texts.select("text")))
+
+
+def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts over the ``documents`` table, each document treated as one whole file."""
+    return word_count_of_table(spark, tables_dir, "documents", "text", key="doc_id")
+
+
+# DuckDB statement for ``word_count_documents``. DuckDB's one-argument rtrim also
+# strips no-break spaces and its lower() differs on a few letters, so the
+# statement trims spaces only and spells out the case-insensitive stop list.
+WORD_COUNT_DOCUMENTS_SQL = """
+SELECT regexp_replace(piece, '[^A-Za-z0-9_]', '', 'g') AS name, count(*) AS count
+FROM (SELECT unnest(string_split(nullif(rtrim(text, ' '), ''), ' ')) AS piece
+      FROM documents WHERE regexp_matches(text, '[^\\x00-\\x20]'))
+WHERE NOT regexp_full_match(piece, '(?i)a|an|the|of|then|because|by|in|at')
+GROUP BY 1
+"""

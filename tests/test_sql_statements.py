@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from inkling.reports import failures, landing, notices, outputs, runs
+from inkling.reports import failures, landing, notices, outputs, runs, words
 
 PAIRS = {
     "match_files": (landing.match_files, landing.MATCH_FILES_SQL),
@@ -38,6 +38,7 @@ PAIRS = {
     "stream_new_file_manifest": (notices.stream_new_file_manifest, notices.STREAM_NEW_FILE_MANIFEST_SQL),
     "stream_archive_moves": (notices.stream_archive_moves, notices.STREAM_ARCHIVE_MOVES_SQL),
     "hourly_arrivals_watermarked": (notices.hourly_arrivals_watermarked, notices.HOURLY_ARRIVALS_WATERMARKED_SQL),
+    "word_count_documents": (words.word_count_documents, words.WORD_COUNT_DOCUMENTS_SQL),
 }
 
 
@@ -56,7 +57,7 @@ def norm(v):
 def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("inbox_files", "object_notices", "etl_runs"):
+    for t in ("inbox_files", "object_notices", "etl_runs", "documents"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
