@@ -54,16 +54,34 @@ def reconcile_notices_with_listing(spark: SparkSession, tables_dir: str) -> Data
     return never_announced.unionByName(vanished)
 
 
+def sessions_by_gap(events: DataFrame, key: str, time: str, gap_minutes: int) -> DataFrame:
+    """Sessions of events per ``key``: a new one starts after more than ``gap_minutes`` of quiet.
+
+    Events are first summarized per key and ``gap_minutes``-wide time bucket
+    (count, first and last time) with a map-side combine. Two events in one
+    bucket are less than a gap apart, so a bucket never splits; only the step
+    from one non-empty bucket to the next can start a session. The ordered
+    window then runs over bucket summaries, whose number per key is bounded by
+    the time span, not by how many events a busy key has.
+    """
+    width = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros(F.col(time))
+    buckets = events.groupBy(key, F.floor(micros / F.lit(width)).alias("_bucket")).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(key).orderBy("_bucket")
+    quiet = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(w))
+    flagged = buckets.withColumn("_new", F.when(quiet.isNull() | (quiet > F.lit(width)), F.lit(1)).otherwise(F.lit(0)))
+    numbered = flagged.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("uploads")
+    ).drop("_session")
+
+
 def upload_sessions_per_source(spark: SparkSession, tables_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Bursts of new-object events per source, split where more than the gap passed."""
     m = messages(spark, tables_dir).where((F.col("event_type") == S.FINALIZE) & F.col("source").isNotNull()).select("source", "event_time")
-    w = Window.partitionBy("source").orderBy("event_time")
-    gap = F.unix_micros(F.col("event_time")) - F.unix_micros(F.lag("event_time").over(w))
-    starts = m.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), F.lit(1)).otherwise(F.lit(0)))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("source", "_session").agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("uploads")
-    ).drop("_session")
+    return sessions_by_gap(m, "source", "event_time", gap_minutes).select("source", "session_start", "session_end", F.col("uploads").cast("long"))
 
 
 def _source(tables_dir: str) -> str:
