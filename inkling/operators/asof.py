@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from inkling.functions.times import utc_date
 
 # Interval tables above this many rows are joined without a broadcast hint.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 200_000
 
 
 def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if len(df.take(BROADCAST_ROWS + 1)) <= BROADCAST_ROWS else df
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def asof_lookup(

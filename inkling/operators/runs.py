@@ -29,34 +29,31 @@ def next_runs_by_glob(runs: DataFrame) -> DataFrame:
 
     Returns ``bucket, started_at, run_id, globs`` where ``globs`` is an array of
     ``(regex, start, run, remaining)``; ``remaining`` counts that glob's runs from
-    that first one on.
+    that first one on. Every run is paired with every glob of its bucket (a
+    few per bucket) and one ordered window per bucket and glob finds the next
+    run, so the work grows linearly with the run history.
     """
     ok = successful_runs(runs).select("bucket", "input_glob", "started_at", "run_id")
-    w_glob = Window.partitionBy("bucket", "input_glob").orderBy("started_at", "run_id")
-    by_glob = ok.withColumn("_remaining", F.count(F.lit(1)).over(w_glob.rowsBetween(0, Window.unboundedFollowing)))
-    anchor = ok.select(F.col("bucket").alias("_k_bucket"), F.col("started_at").alias("_k_start"), F.col("run_id").alias("_k_id"))
-    cand = by_glob.select(
-        F.col("bucket").alias("_c_bucket"), "input_glob", F.col("started_at").alias("_c_start"), F.col("run_id").alias("_c_id"), "_remaining"
+    globs = ok.select("bucket", "input_glob").distinct()
+    anchors = ok.select("bucket", "started_at", "run_id").join(globs, "bucket").select(
+        "bucket", "input_glob", "started_at", "run_id", F.lit(0).alias("_candidate")
     )
-    later = anchor.join(
-        cand,
-        (F.col("_k_bucket") == F.col("_c_bucket"))
-        & ((F.col("_c_start") > F.col("_k_start")) | ((F.col("_c_start") == F.col("_k_start")) & (F.col("_c_id") >= F.col("_k_id")))),
-    ).select(
-        F.col("_k_bucket").alias("bucket"),
-        "_k_start",
-        "_k_id",
-        "input_glob",
-        F.struct(F.col("_c_start").alias("start"), F.col("_c_id").alias("run"), "_remaining").alias("_r"),
+    candidates = ok.select("bucket", "input_glob", "started_at", "run_id", F.lit(1).alias("_candidate"))
+    # Anchors sort before a candidate with the same start and id, so the frame
+    # from an anchor on includes the run itself.
+    w = Window.partitionBy("bucket", "input_glob").orderBy("started_at", "run_id", "_candidate").rowsBetween(0, Window.unboundedFollowing)
+    cand = F.when(F.col("_candidate") == 1, F.struct(F.col("started_at").alias("start"), F.col("run_id").alias("run")))
+    scanned = anchors.unionByName(candidates).select(
+        "*", F.first(cand, ignorenulls=True).over(w).alias("_next"), F.sum("_candidate").over(w).alias("_remaining")
     )
-    first = later.groupBy("bucket", "_k_start", "_k_id", "input_glob").agg(F.min("_r").alias("_r"))
-    return first.groupBy("bucket", F.col("_k_start").alias("started_at"), F.col("_k_id").alias("run_id")).agg(
+    found = scanned.where((F.col("_candidate") == 0) & F.col("_next").isNotNull())
+    return found.groupBy("bucket", "started_at", "run_id").agg(
         F.collect_list(
             F.struct(
                 glob_regex(F.col("input_glob")).alias("regex"),
-                F.col("_r.start").alias("start"),
-                F.col("_r.run").alias("run"),
-                F.col("_r._remaining").alias("remaining"),
+                F.col("_next.start").alias("start"),
+                F.col("_next.run").alias("run"),
+                F.col("_remaining").cast("long").alias("remaining"),
             )
         ).alias("globs")
     )

@@ -25,6 +25,8 @@ NOTICE_SCHEMA = (
     "size_bytes bigint, event_time timestamp, publish_time timestamp, delivery_attempt int"
 )
 FINALIZE = "OBJECT_FINALIZE"
+# Largest number of file ids of one micro-batch sent to every task as a broadcast.
+BROADCAST_IDS = 1_000_000
 DELETE = "OBJECT_DELETE"
 
 
@@ -137,7 +139,10 @@ def word_count(spark: SparkSession, source: str, listing: DataFrame, **kw) -> Da
 
     def per_batch(batch):
         ids = batch.select("file_id").distinct()
-        bodies = listing.select("file_id", "path", "content", *LOCATOR).join(F.broadcast(ids), "file_id", "left_semi")
+        # A micro-batch's ids are broadcast only when a size check shows they are few.
+        if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        bodies = listing.select("file_id", "path", "content", *LOCATOR).join(ids, "file_id", "left_semi")
         texts = objects.with_text(objects.distinct_objects(bodies)).select("text")
         return counts.count_per_element(tokens.tokenize(texts))
 
