@@ -14,6 +14,10 @@ from inkling.operators import objects, tokens
 from inkling.operators.asof import asof_lookup
 from inkling.sources.tables import read_listing, read_runs
 
+# White space trimmed from uploader names: ASCII controls and separators plus
+# the Unicode space characters, as Python's str.strip() sees them.
+_SPACE = "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
 # Run time of the archive plans in these reports.
 PLAN_TIME = utc_instant(2026, 5, 1)
 
@@ -104,7 +108,7 @@ def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploader names equal after trimming white space and lower-casing."""
     keys = _keys(spark, tables_dir, ("file_id", "source")).where(F.col("source").isNotNull())
-    normalized = F.lower(F.regexp_replace(F.col("source"), "^\\s+|\\s+$", ""))
+    normalized = F.lower(F.regexp_replace(F.col("source"), f"^{_SPACE}+|{_SPACE}+$", ""))
     per_spelling = keys.groupBy(normalized.alias("normalized"), "source").agg(F.count(F.lit(1)).alias("_files"))
     grouped = per_spelling.groupBy("normalized").agg(
         F.array_sort(F.collect_list("source")).alias("spellings"), F.sum("_files").cast("long").alias("files")
@@ -245,10 +249,10 @@ GROUP BY ALL
 
 SOURCE_VARIANTS_SQL = """
 WITH s AS (SELECT DISTINCT file_id, source FROM inbox_files WHERE source IS NOT NULL),
-n AS (SELECT lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')) AS normalized, source, file_id FROM s)
+n AS (SELECT lower(regexp_replace(source, '^{sp}+|{sp}+$', '', 'g')) AS normalized, source, file_id FROM s)
 SELECT normalized, list_sort(list_distinct(list(source))) AS spellings, count(DISTINCT file_id) AS files
 FROM n GROUP BY normalized HAVING count(DISTINCT source) >= 2
-"""
+""".replace("{sp}", _SPACE)
 
 DUPLICATE_CONTENT_GROUPS_SQL = """
 WITH f AS (SELECT DISTINCT file_id, content FROM inbox_files

@@ -233,33 +233,38 @@ def file_token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("file_id", toks.alias("tokens")).where(F.size("tokens") > 0)
 
 
-def cluster_files_by_words(spark: SparkSession, tables_dir: str, k: int = 8, features: int = 1 << 18, seed: int = 7) -> DataFrame:
-    """Topic clusters of pending files: k-means over TF-IDF vectors of their tokens.
+def cluster_token_arrays(docs: DataFrame, k: int = 8, features: int = 1 << 18, seed: int = 7, top: int = 5) -> DataFrame:
+    """Topic clusters of ``(file_id, tokens)`` rows: k-means over their TF-IDF vectors.
 
     Vectors are hashed (``features`` buckets) and L2-normalized, so the
-    Euclidean k-means behaves like cosine similarity. Files without tokens
-    are left out. Returns ``(file_id, cluster, top_terms)`` where
-    ``top_terms`` are the five most frequent tokens of the file's cluster.
+    Euclidean k-means behaves like cosine similarity. Returns ``(file_id,
+    cluster, top_terms)``, ``top_terms`` being the ``top`` most frequent
+    tokens of the file's cluster.
     """
     from pyspark.ml import Pipeline as MLStages
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import IDF, HashingTF, Normalizer
 
-    docs = file_token_arrays(spark, tables_dir)
     stages = MLStages(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20),
         ]
     )
     assigned = stages.fit(docs).transform(docs).select("file_id", F.col("cluster").cast("int").alias("cluster"), "tokens")
     terms = counts.count_per_element(assigned.select("cluster", F.explode("tokens").alias("token")), by=("cluster",))
-    top = counts.rank_by_count(terms, 5, by=("cluster",)).groupBy("cluster").agg(
+    ranked = counts.rank_by_count(terms, top, by=("cluster",)).groupBy("cluster").agg(
         F.array_sort(F.collect_list(F.struct("rank", "name"))).alias("_t")
-    ).select("cluster", F.transform("_t", lambda t: t["name"]).alias("top_terms"))
-    return assigned.select("file_id", "cluster").join(F.broadcast(top), "cluster", "left").select("file_id", "cluster", "top_terms")
+    )
+    names = ranked.select("cluster", F.transform("_t", lambda t: t["name"]).alias("top_terms"))
+    return assigned.select("file_id", "cluster").join(F.broadcast(names), "cluster", "left").select("file_id", "cluster", "top_terms")
+
+
+def cluster_files_by_words(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Topic clusters of the pending files by their token-count vectors; files without tokens are left out."""
+    return cluster_token_arrays(file_token_arrays(spark, tables_dir), k=k)
 
 
 def word_count_of_table(spark: SparkSession, tables_dir: str, table: str, text: str = "text", key: str | None = None) -> DataFrame:
