@@ -15,6 +15,7 @@ def object_uri(bucket: Column, path: Column, scheme: str = "gs") -> Column:
 
 
 def is_folder(path: Column) -> Column:
+    """Folder placeholders: object names ending in '/'."""
     return path.endswith("/")
 
 
@@ -24,14 +25,17 @@ def is_archived(path: Column) -> Column:
 
 
 def is_ingestable(path: Column) -> Column:
+    """Files a run ingests: not folders and not already archived."""
     return ~is_folder(path) & ~is_archived(path)
 
 
 def last_segment(path: Column) -> Column:
+    """The name after the last '/'."""
     return F.regexp_extract(path, "([^/]*)$", 1)
 
 
 def is_hidden(path: Column) -> Column:
+    """Names starting with '_' or '.', which Spark's own file index skips."""
     return last_segment(path).rlike("^[_.]")
 
 

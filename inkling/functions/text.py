@@ -52,6 +52,7 @@ def gunzip(data: pd.Series) -> pd.Series:
 
 
 def is_gzip_name(path: Column) -> Column:
+    """Objects stored gzipped: names ending in '.gz'."""
     return path.endswith(".gz")
 
 
@@ -71,6 +72,7 @@ def decode_utf8(data: Column) -> Column:
 
 
 def decoded_text(content: Column, path: Column) -> Column:
+    """The whole text of an object: gunzipped when named so, then UTF-8 decoded with replacement."""
     return decode_utf8(stored_bytes(content, path))
 
 
@@ -95,11 +97,13 @@ def split_pieces(text: Column) -> Column:
 
 def is_stop_piece(piece: Column, stop_words=STOP_WORDS) -> Column:
     # No stop word is longer than seven characters; skip lower-casing long pieces.
+    """True for a raw piece whose lower case is one of ``stop_words``."""
     longest = max(len(w) for w in stop_words)
     return (F.length(piece) <= longest) & F.lower(piece).isin(list(stop_words))
 
 
 def strip_non_word(piece: Column) -> Column:
+    """The piece with every character outside [A-Za-z0-9_] deleted."""
     return F.regexp_replace(piece, NON_WORD_PATTERN, "")
 
 

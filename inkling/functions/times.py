@@ -13,6 +13,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def utc_instant(year, month, day, hour=0, minute=0, second=0) -> datetime:
+    """An aware UTC ``datetime``."""
     return datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
 
 
@@ -30,6 +31,7 @@ def utc_date(ts: Column) -> Column:
 
 
 def utc_hour_start(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
@@ -44,6 +46,7 @@ def utc_stamp(ts: Column) -> Column:
 
 
 def stamp_text(ts: datetime) -> str:
+    """``yyyyMMddHHmmss`` of a ``datetime`` in UTC (naive means UTC)."""
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=timezone.utc)
     return ts.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S")
@@ -63,4 +66,5 @@ def whole_minutes_between(start: Column, end: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` as a double (negative when end is earlier)."""
     return ((F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_SECOND))).cast("double")

@@ -104,6 +104,7 @@ def pending_files(objects: DataFrame, path: str = "path") -> DataFrame:
 
 
 def with_uri(df: DataFrame, bucket: str = "bucket", path: str = "path", out: str = "uri") -> DataFrame:
+    """Add the object location ``gs://<bucket>/<path>``."""
     return df.withColumn(out, object_uri(F.col(bucket), F.col(path)))
 
 
@@ -124,4 +125,5 @@ def ingestable_files(listing: DataFrame) -> DataFrame:
 
 
 def archived_objects(listing: DataFrame) -> DataFrame:
+    """Distinct object versions already archived under a 'processed/' folder."""
     return distinct_objects(listing.where(~is_folder(F.col("path")) & is_archived(F.col("path"))))

@@ -21,6 +21,7 @@ SUCCEEDED = "SUCCEEDED"
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:
+    """Runs that finished successfully."""
     return runs.where(F.col("status") == SUCCEEDED)
 
 

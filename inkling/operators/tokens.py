@@ -58,6 +58,7 @@ def remove_stop_words(df: DataFrame, piece: str = "piece", stop_words=tx.STOP_WO
 
 
 def strip_non_word(df: DataFrame, piece: str = "piece", token: str = "token") -> DataFrame:
+    """Replace the piece column by its token: characters outside [A-Za-z0-9_] deleted."""
     cols = [c for c in df.columns if c != piece]
     return df.select(*cols, tx.strip_non_word(F.col(piece)).alias(token))
 

@@ -28,6 +28,7 @@ def merge_run_report(totals_dir: str, report: DataFrame, seq: int, run_id: int)
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The running totals as ``(name, total, first_run_id, last_run_id)``."""
     out = read_table_or_empty(spark, totals_dir, TOTALS_SCHEMA)
     return out.select("name", "total", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"))
 

@@ -18,6 +18,7 @@ def notice_size_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_output_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report records of the notice pairs (path, size): a missing size or path becomes a failure, never a default."""
     return FL.to_output_records(notice_size_pairs(spark, tables_dir))
 
 
@@ -33,6 +34,7 @@ def run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All failures of a run over the listing and the notices, duplicates kept."""
     return run_failures(spark, tables_dir)
 
 

@@ -39,18 +39,22 @@ def match_files(spark: SparkSession, tables_dir: str, glob: str = "gs://inbox-ea
 
 
 def exclude_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object versions not yet archived: no '/processed/' folder in their path (folder placeholders stay)."""
     return _keys(spark, tables_dir).where(~P.is_archived(F.col("path")))
 
 
 def extract_file_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location of every pending file, blank ones included, as stored (no percent decoding)."""
     return _pending_keys(spark, tables_dir).select("file_id", P.object_uri(F.col("bucket"), F.col("path")).alias("uri"))
 
 
 def distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending file location once, so that it is moved exactly once."""
     return _pending_keys(spark, tables_dir).select(P.object_uri(F.col("bucket"), F.col("path")).alias("uri")).distinct()
 
 
 def plan_archive(spark: SparkSession, tables_dir: str, run_time: datetime = PLAN_TIME) -> DataFrame:
+    """Where each pending file would be archived by a run at ``run_time``."""
     uris = distinct_paths(spark, tables_dir)
     return uris.select("uri", P.archive_destination(F.col("uri"), F.lit(stamp_text(run_time))).alias("dest"))
 
@@ -66,6 +70,7 @@ def archive_collisions(spark: SparkSession, tables_dir: str, run_time: datetime
 
 
 def special_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed objects a reader must treat specially: folder placeholders and hidden names."""
     keys = _keys(spark, tables_dir, ("file_id", "path"))
     kind = F.when(P.is_folder(F.col("path")), F.lit("folder")).when(P.is_hidden(F.col("path")), F.lit("hidden"))
     return keys.select("file_id", "path", kind.alias("kind")).where(F.col("kind").isNotNull())
@@ -92,6 +97,7 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending and archived file counts and bytes per bucket and top folder under 'in/'."""
     keys = _keys(spark, tables_dir, ("file_id", "bucket", "path", "size_bytes")).where(~P.is_folder(F.col("path")))
     folder = F.when(~F.col("path").startswith("in/"), F.lit(None).cast("string")).otherwise(
         F.regexp_extract(F.col("path"), "^in/([^/]*)/", 1)
@@ -125,6 +131,7 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending file as one decoded text (gunzipped, malformed bytes replaced, nothing trimmed)."""
     listing = read_listing(spark, tables_dir)
     files = objects.ingestable_files(listing.select("file_id", "bucket", "path", "content", "_src", "_row"))
     return objects.with_text(objects.spread(files, listing)).select("file_id", "bucket", "path", "text")
@@ -135,23 +142,28 @@ def _texts(spark, tables_dir) -> DataFrame:
 
 
 def drop_blank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files whose text has a character above U+0020, with the text unchanged."""
     return tokens.drop_blank_documents(_texts(spark, tables_dir))
 
 
 def validate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending file with the validation failure of an empty text, or null."""
     return tokens.validate_documents(_texts(spark, tables_dir)).select("file_id", "error")
 
 
 def split_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw pieces of each non-blank text, split at the plain space, with their positions."""
     out = tokens.split_tokens(_texts(spark, tables_dir))
     return out.select("file_id", F.col("position").cast("int"), "piece")
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw pieces that are not stop words (tested before punctuation is removed)."""
     return tokens.remove_stop_words(split_tokens(spark, tables_dir))
 
 
 def strip_non_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of the kept pieces: every character outside [A-Za-z0-9_] deleted."""
     return tokens.strip_non_word(remove_stop_words(spark, tables_dir))
 
 

@@ -19,6 +19,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_notices_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bucket and event day: messages, those sent over an hour late, and those sent before the change."""
     m = messages(spark, tables_dir)
     delay = F.unix_micros(F.col("publish_time")) - F.unix_micros(F.col("event_time"))
     return m.groupBy("bucket", utc_date(F.col("event_time")).alias("day")).agg(
@@ -40,6 +41,7 @@ def notice_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_notices_with_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed files never announced, and announced files gone from the listing without a deletion notice."""
     m = messages(spark, tables_dir).select("file_id", "event_type")
     finalized = m.where(F.col("event_type") == S.FINALIZE).select("file_id").distinct()
     deleted = m.where(F.col("event_type") == S.DELETE).select("file_id").distinct()
@@ -89,26 +91,32 @@ def _source(tables_dir: str) -> str:
 
 
 def dedupe_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per notice message, read as a stream, with its delivery count and highest attempt."""
     return S.deduplicated_notices(spark, _source(tables_dir))
 
 
 def current_objects_from_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live generation or deletion of every object name, kept up to date from the stream."""
     return S.current_objects(spark, _source(tables_dir))
 
 
 def stream_new_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files to ingest as announced by creation notices, each once, from the stream."""
     return S.new_file_manifest(spark, _source(tables_dir))
 
 
 def stream_archive_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive move planned for each newly announced file, each once, from the stream."""
     return S.archive_moves(spark, _source(tables_dir))
 
 
 def hourly_arrivals_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New files per bucket and hour from the stream, with notices published after the hour closed counted as late."""
     return S.hourly_arrivals(spark, _source(tables_dir))
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word count run continuously: each announced file's tokens counted once."""
     return S.word_count(spark, _source(tables_dir), read_listing(spark, tables_dir))
 
 

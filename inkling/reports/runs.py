@@ -20,10 +20,12 @@ BACKLOG_TIME = utc_instant(2026, 5, 1)
 
 
 def validate_run_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each run had its three required options, and the first one missing."""
     return R.validate_options(read_runs(spark, tables_dir))
 
 
 def run_output_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report and error log names each run writes, from its prefixes and start time."""
     runs = read_runs(spark, tables_dir)
     ts = utc_stamp(F.col("started_at"))
     return runs.select(
@@ -44,6 +46,7 @@ def recover_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_files_to_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first successful run that takes each pending file, or null."""
     files = _pending_keys(spark, tables_dir, ("file_id", "bucket", "path", "modified_at"))
     return R.assign_to_runs(files, read_runs(spark, tables_dir)).select("file_id", "run_id")
 
@@ -56,6 +59,7 @@ def stale_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_run_backlog(spark: SparkSession, tables_dir: str, now: datetime = BACKLOG_TIME) -> DataFrame:
+    """Pending files written since their bucket's last successful run started, with their age in minutes."""
     files = _pending_keys(spark, tables_dir, ("file_id", "bucket", "path", "modified_at"))
     last = R.successful_runs(read_runs(spark, tables_dir)).groupBy("bucket").agg(F.max("started_at").alias("_last"))
     joined = files.join(F.broadcast(last), "bucket", "left")

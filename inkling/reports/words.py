@@ -36,6 +36,7 @@ def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] =
 
 
 def pending_tokens(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token rows of every pending file, with the listing columns named in ``keep``."""
     return tokens.tokenize(pending_texts(spark, tables_dir, keep))
 
 
@@ -70,10 +71,12 @@ def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each token per uploader as stored (null is one group)."""
     return counts.count_per_element(pending_tokens(spark, tables_dir, ("source",)), by=("source",))
 
 
 def word_count_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each token per UTC day the files were written."""
     dated = pending_texts(spark, tables_dir, ("modified_at",)).select(utc_date(F.col("modified_at")).alias("day"), "text")
     return counts.count_per_element(tokens.tokenize(dated), by=("day",))
 
@@ -84,11 +87,13 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent tokens, ranked by count then name."""
     ranked = counts.rank_by_count(word_count_all_pending(spark, tables_dir), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "name", "count")
 
 
 def top_words_per_source(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-empty tokens of each uploader."""
     per_source = word_count_per_source(spark, tables_dir).where(F.col("name") != "")
     ranked = counts.rank_by_count(per_source, k, by=("source",))
     return ranked.select("source", F.col("rank").cast("int").alias("rank"), "name", "count")
@@ -117,6 +122,7 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each token first appeared: earliest write time, its file and day."""
     toks = pending_tokens(spark, tables_dir, ("file_id", "modified_at"))
     first = toks.groupBy(F.col("token").alias("name")).agg(F.min(F.struct("modified_at", "file_id")).alias("first"))
     return first.select(
@@ -148,6 +154,7 @@ def case_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_word_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pieces each stop word removed from the pending files."""
     return tokens.stop_piece_counts(pending_texts(spark, tables_dir))
 
 

@@ -20,6 +20,7 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "inkling", conf: dict | None = None) -> SparkSession:
+    """A session with UTC time, adaptive execution and Arrow enabled, and the web UI off."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -56,6 +56,7 @@ def _move_local(src: str, dst: str) -> str:
 
 
 def move_one(src_uri: str, dst_uri: str) -> str:
+    """Move one file without overwriting; returns the outcome."""
     prefix, src = split_location(src_uri)
     _, dst = split_location(dst_uri)
     if not prefix:

@@ -27,6 +27,7 @@ def report_path(success_prefix: str, run_time: datetime) -> str:
 
 
 def error_log_path(failure_prefix: str, run_time: datetime) -> str:
+    """``<prefix>word-count-error-<stamp>``: the error log has no extension."""
     return f"{failure_prefix}{ERROR_LOG_STEM}{stamp_text(run_time)}"
 
 
@@ -80,4 +81,5 @@ def write_failure_log(failures: DataFrame, failure_prefix: str, run_time: dateti
 
 
 def read_failure_log(spark: SparkSession, location: str) -> DataFrame:
+    """An error log read back, one row per line."""
     return spark.read.text(location).select(F.col("value").alias("message"))

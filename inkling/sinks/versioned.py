@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, folder: str):
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers whose folder carries Spark's success mark, ascending."""
     fs, path, jvm = _fs(spark, table_dir)
     if not fs.exists(path):
         return []
@@ -35,10 +36,12 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def version_path(table_dir: str, version: int) -> str:
+    """The folder of one version."""
     return f"{table_dir.rstrip('/')}/v={version:012d}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema, below: int | None = None) -> DataFrame | None:
+    """The newest committed version (below ``below`` if given), or None."""
     versions = [v for v in committed_versions(spark, table_dir) if below is None or v < below]
     if not versions:
         return None
@@ -46,6 +49,7 @@ def read_latest(spark: SparkSession, table_dir: str, schema, below: int | None =
 
 
 def read_table_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The newest committed version, or an empty frame of ``schema``."""
     latest = read_latest(spark, table_dir, schema)
     return latest if latest is not None else spark.createDataFrame([], schema)
 

@@ -36,6 +36,7 @@ def split_location(location: str) -> tuple[str, str]:
 
 
 def filesystem(prefix: str, path: str):
+    """The pyarrow file system for a scheme prefix ('' is the local one)."""
     if not prefix:
         return pafs.LocalFileSystem()
     fs, _ = pafs.FileSystem.from_uri(prefix + path)

@@ -19,10 +19,12 @@ LOCATOR = ("_src", "_row")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The parquet location of a named table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A named table of the tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -37,8 +39,10 @@ def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change notifications, as stored (redeliveries included)."""
     return read_table(spark, tables_dir, NOTICES)
 
 
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run history with each run's options and outcome."""
     return read_table(spark, tables_dir, RUNS)
