@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkling.functions.paths import is_archived, is_hidden
+from inkling.functions.text import decode_utf8
 from inkling.functions.times import stamp_text
 from inkling.operators import counts, failures as FL, objects, tokens
 from inkling.session import new_work_folder
@@ -80,8 +81,8 @@ def run_word_count(
     select_files(spark, input_glob, include_hidden).write.parquet(f"{work}/selected")
     selected = spark.read.parquet(f"{work}/selected")
 
-    bodies = read_bytes(objects.spread(selected, selected, key="path"), prefix)
-    texts = objects.with_text(bodies).select("path", "text")
+    bodies = read_bytes(objects.spread(selected, selected, key="path"), prefix, decompress=True)
+    texts = bodies.select("path", decode_utf8(F.col("content")).alias("text"))
     # The text is read once, kept in the shared folder, and feeds both outputs.
     texts.write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")

@@ -9,7 +9,12 @@ an anchored regular expression in Spark.
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import io
 import posixpath
+import zipfile
+import zlib
 
 import pandas as pd
 import pyarrow as pa
@@ -84,19 +89,55 @@ def match_glob(files: DataFrame, glob: str, path: str = "path") -> DataFrame:
     return files.where(F.col(path).rlike(glob_regex_text(glob)))
 
 
-def _read_bytes(batches, prefix: str):
+def _unzip(data: bytes) -> bytes:
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        return b"".join(z.read(name) for name in z.namelist() if not name.endswith("/"))
+
+
+def _unzstd(data: bytes) -> bytes:
+    import zstandard
+
+    return zstandard.ZstdDecompressor().decompressobj().decompress(data)
+
+
+# Decompression chosen by file extension, like a reader in automatic mode.
+DECOMPRESSORS = {
+    ".gz": gzip.decompress,
+    ".bz2": bz2.decompress,
+    ".deflate": zlib.decompress,
+    ".zst": _unzstd,
+    ".zstd": _unzstd,
+    ".zip": _unzip,
+}
+
+
+def decompress_by_name(name: str, data: bytes) -> bytes:
+    """The file's bytes after the decompression its extension names (as stored otherwise)."""
+    for ext, fn in DECOMPRESSORS.items():
+        if name.endswith(ext):
+            return fn(data)
+    return data
+
+
+def _read_bytes(batches, prefix: str, decompress: bool):
     fs = filesystem(prefix, "/")
     for pdf in batches:
         contents = []
         for location in pdf["path"]:
             with fs.open_input_stream(split_location(location)[1], compression=None) as f:
-                contents.append(f.read())
+                data = f.read()
+            contents.append(decompress_by_name(location, data) if decompress else data)
         yield pa.RecordBatch.from_arrays([pa.array(pdf["path"], pa.string()), pa.array(contents, pa.binary())], names=["path", "content"])
 
 
-def read_bytes(files: DataFrame, prefix: str = "", path: str = "path") -> DataFrame:
-    """``(path, content)``: each file's stored bytes, read by the executors."""
+def read_bytes(files: DataFrame, prefix: str = "", path: str = "path", decompress: bool = False) -> DataFrame:
+    """``(path, content)``: each file's bytes, read by the executors.
+
+    With ``decompress``, files named ``.gz``, ``.bz2``, ``.deflate``, ``.zst``,
+    ``.zstd`` or ``.zip`` (entries joined in order) come back decompressed; a
+    damaged archive fails the read, as a read error fails the job.
+    """
     def run(it):
-        yield from _read_bytes((b.to_pandas() for b in it), prefix)
+        yield from _read_bytes((b.to_pandas() for b in it), prefix, decompress)
 
     return files.select(path).mapInArrow(run, CONTENT_SCHEMA)

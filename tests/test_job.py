@@ -125,3 +125,25 @@ def test_listing_sees_hidden_and_nested_files(spark, landing):
     assert f"{landing}/in/_x.txt" in listed and f"{landing}/in/sub/n.txt" in listed
     one_level = {r.path for r in match_glob(list_files(spark, landing), f"{landing}/in/*").collect()}
     assert f"{landing}/in/sub/n.txt" not in one_level and f"{landing}/in/processed/old.txt" not in one_level
+
+
+def test_compressed_files_by_extension(spark):
+    import bz2
+    import io
+    import zipfile
+    import zlib
+
+    import zstandard
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    write(f"{root}/in/a.bz2", bz2.compress(b"alpha beta"))
+    write(f"{root}/in/b.deflate", zlib.compress(b"gamma"))
+    write(f"{root}/in/c.zst", zstandard.ZstdCompressor().compress(b"delta"))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("one.txt", "zeta ")
+        z.writestr("two.txt", "eta")
+    write(f"{root}/in/d.zip", buf.getvalue())
+    write(f"{root}/in/e.txt", b"ab\xffcd e")
+    r = run_word_count(spark, f"{root}/in/*", f"{root}/out/", f"{root}/err/", T1)
+    assert report(spark, r.report_path) == {"alpha": 1, "beta": 1, "gamma": 1, "delta": 1, "zeta": 1, "eta": 1, "abcd": 1, "e": 1}
