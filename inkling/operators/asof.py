@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 
 from inkling.functions.times import utc_date
 
-# Interval tables above this many rows are joined without a broadcast hint.
-BROADCAST_ROWS = 200_000
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+from inkling.operators.objects import broadcast_if_small as _maybe_broadcast
 
 
 def asof_lookup(

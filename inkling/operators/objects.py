@@ -30,6 +30,20 @@ def _broadcast_limit(spark) -> int:
     return int(text)
 
 
+# Tables above this many rows are joined without a broadcast hint.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when a count shows at most ``max_rows`` rows.
+
+    For tables whose size is bounded by time or configuration (runs, buckets,
+    run intervals) rather than by data volume; the check keeps a table that
+    grew unexpectedly from being shipped to every task.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def keep_one_per(df: DataFrame, key: list[str], row_id: list[str]) -> DataFrame:
     """Keep one row per ``key``: the one with the smallest ``row_id``.
 

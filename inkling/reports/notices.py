@@ -190,7 +190,7 @@ FROM m
 """
 
 HOURLY_ARRIVALS_WATERMARKED_SQL = f"""
-WITH m AS (SELECT bucket, file_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, publish_time
+WITH m AS (SELECT bucket, file_id, to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start, publish_time
            FROM {_MESSAGES_SQL} WHERE event_type = 'OBJECT_FINALIZE')
 SELECT bucket, window_start,
        count(DISTINCT file_id) FILTER (WHERE publish_time < window_start + INTERVAL 3 HOUR) AS files,

@@ -11,6 +11,7 @@ from inkling.functions.text import has_text, split_pieces
 from inkling.functions.times import instant_literal, utc_instant, utc_stamp, whole_minutes_between
 from inkling.operators import counts, runs as R, tokens
 from inkling.operators.asof import asof_lookup
+from inkling.operators.objects import broadcast_if_small
 from inkling.reports.landing import _pending_keys
 from inkling.reports.words import pending_texts
 from inkling.sources.tables import read_runs
@@ -62,7 +63,7 @@ def next_run_backlog(spark: SparkSession, tables_dir: str, now: datetime = BACKL
     """Pending files written since their bucket's last successful run started, with their age in minutes."""
     files = _pending_keys(spark, tables_dir, ("file_id", "bucket", "path", "modified_at"))
     last = R.successful_runs(read_runs(spark, tables_dir)).groupBy("bucket").agg(F.max("started_at").alias("_last"))
-    joined = files.join(F.broadcast(last), "bucket", "left")
+    joined = files.join(broadcast_if_small(last), "bucket", "left")
     backlog = joined.where(F.col("_last").isNull() | (F.col("modified_at") >= F.col("_last")))
     return backlog.select(
         "file_id", "bucket", "path", "modified_at", whole_minutes_between(F.col("modified_at"), instant_literal(now)).alias("backlog_minutes")
@@ -109,7 +110,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run in start order: its distinct tokens, those never seen before, and the vocabulary so far."""
     runs = read_runs(spark, tables_dir).select("run_id", "started_at")
-    per_run = run_word_counts(spark, tables_dir).select("run_id", "name").join(F.broadcast(runs), "run_id")
+    per_run = run_word_counts(spark, tables_dir).select("run_id", "name").join(broadcast_if_small(runs), "run_id")
     names = per_run.groupBy("run_id").agg(F.count(F.lit(1)).alias("names"))
     first = per_run.groupBy("name").agg(F.min(F.struct("started_at", "run_id")).alias("_first"))
     new = first.groupBy(F.col("_first.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("new_names"))
