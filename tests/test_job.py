@@ -147,3 +147,23 @@ def test_compressed_files_by_extension(spark):
     write(f"{root}/in/e.txt", b"ab\xffcd e")
     r = run_word_count(spark, f"{root}/in/*", f"{root}/out/", f"{root}/err/", T1)
     assert report(spark, r.report_path) == {"alpha": 1, "beta": 1, "gamma": 1, "delta": 1, "zeta": 1, "eta": 1, "abcd": 1, "e": 1}
+
+
+def test_awkward_names_are_kept_literally(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    names = ["sp ace+1%.txt", "lit%C3%A9.txt", "café.txt", "README", "a.tar.gz"]
+    for i, n in enumerate(names):
+        data = gzip.compress(f"w{i}".encode()) if n.endswith(".gz") else f"w{i}"
+        write(f"{root}/in dir/{n}", data)
+    r = run_word_count(spark, f"{root}/in dir/*", f"{root}/out/", f"{root}/err/", T1)
+    assert report(spark, r.report_path) == {f"w{i}": 1 for i in range(len(names))}
+    moved = sorted(os.listdir(f"{root}/in dir/processed"))
+    assert moved == sorted(
+        [
+            "sp ace+1%-processed-20250102030405.txt",
+            "lit%C3%A9-processed-20250102030405.txt",
+            "café-processed-20250102030405.txt",
+            "README-processed-20250102030405",
+            "a.tar-processed-20250102030405.gz",
+        ]
+    )
