@@ -55,7 +55,7 @@ def stamp_text(ts: datetime) -> str:
 def parse_utc_stamp(stamp: Column) -> Column:
     """Timestamp of a 14-digit ``yyyyMMddHHmmss`` UTC stamp; null when not a valid time."""
     def part(start, length):
-        return F.substring(stamp, start, length).cast("int")
+        return F.substring(stamp, start, length).try_cast("int")
 
     return F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2), F.lit("UTC"))
 

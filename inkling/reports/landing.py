@@ -81,9 +81,9 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = _pending_keys(spark, tables_dir, ("file_id", "bucket", "path", "modified_at"))
     parts = F.regexp_extract(F.col("path"), "^in/[^/]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/", 0)
     folder_day = F.try_make_timestamp(
-        F.regexp_extract(parts, "^in/[^/]+/([0-9]{4})/", 1).cast("int"),
-        F.regexp_extract(parts, "^in/[^/]+/[0-9]{4}/([0-9]{2})/", 1).cast("int"),
-        F.regexp_extract(parts, "/([0-9]{2})/$", 1).cast("int"),
+        F.regexp_extract(parts, "^in/[^/]+/([0-9]{4})/", 1).try_cast("int"),
+        F.regexp_extract(parts, "^in/[^/]+/[0-9]{4}/([0-9]{2})/", 1).try_cast("int"),
+        F.regexp_extract(parts, "/([0-9]{2})/$", 1).try_cast("int"),
         F.lit(0),
         F.lit(0),
         F.lit(0),
