@@ -25,6 +25,7 @@ def parse_args(argv=None):
     p.add_argument("--failure-prefix", required=True, help="prefix of the error log name")
     p.add_argument("--run-time", help="run time in UTC as yyyyMMddHHmmss (default: now)")
     p.add_argument("--skip-hidden", action="store_true", help="leave names starting with '_' or '.' alone")
+    p.add_argument("--report-shards", type=int, default=1, help="split the report into this many files (default 1)")
     p.add_argument("--master", help="Spark master for a session started here (default: from spark-submit)")
     return p.parse_args(argv)
 
@@ -34,7 +35,7 @@ def main(argv=None) -> None:
     args = parse_args(argv)
     run_time = datetime.strptime(args.run_time, "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc) if args.run_time else None
     spark = build_session(args.master)
-    result = run_word_count(spark, args.input_glob, args.success_prefix, args.failure_prefix, run_time, include_hidden=not args.skip_hidden)
+    result = run_word_count(spark, args.input_glob, args.success_prefix, args.failure_prefix, run_time, include_hidden=not args.skip_hidden, report_shards=args.report_shards)
     print(json.dumps({"report": result.report_path, "error_log": result.error_log_path, "files": result.files, "moved": result.moved}))
 
 

@@ -30,7 +30,7 @@ from inkling.sources.files import glob_root, list_files, match_glob, read_bytes,
 
 @dataclass
 class RunResult:
-    report_path: str
+    report_path: str | list[str]
     error_log_path: str
     moves_path: str
     files: int
@@ -69,8 +69,13 @@ def run_word_count(
     failure_prefix: str,
     run_time: datetime | None = None,
     include_hidden: bool = True,
+    report_shards: int = 1,
 ) -> RunResult:
-    """Run the job once; see the module description for its steps and guarantees."""
+    """Run the job once; see the module description for its steps and guarantees.
+
+    ``report_shards`` > 1 splits the report into that many files written in
+    parallel, for vocabularies too large for one writer.
+    """
     if input_glob is None or success_prefix is None or failure_prefix is None:
         raise ValueError("input glob, success prefix and failure prefix are all required")
     run_time = run_time or datetime.now(timezone.utc)
@@ -88,7 +93,7 @@ def run_word_count(
     texts = spark.read.parquet(f"{work}/texts")
 
     report, failures = count_files(texts)
-    report_path = out.write_csv_report(report, success_prefix, run_time)
+    report_path = out.write_csv_report(report, success_prefix, run_time, shards=report_shards)
     log_path = out.write_failure_log(failures, failure_prefix, run_time)
 
     plan = archive.plan_archive(selected.select(F.col("path").alias("uri")), stamp_text(run_time))

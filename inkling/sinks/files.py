@@ -58,12 +58,50 @@ def _write_one_file(df: DataFrame, target: str, write) -> str:
     return target
 
 
-def write_csv_report(word_counts: DataFrame, success_prefix: str, run_time: datetime) -> str:
-    """Write ``count,name`` lines under a header to ``<prefix>word-count-<stamp>.csv``."""
+def write_csv_report(word_counts: DataFrame, success_prefix: str, run_time: datetime, shards: int = 1) -> str | list[str]:
+    """Write ``count,name`` lines under a header to ``<prefix>word-count-<stamp>.csv``.
+
+    With ``shards`` > 1 the report is split by a hash of the name into that
+    many files ``<prefix>word-count-<stamp>-<i>-of-<n>.csv``, each with the
+    header, written by as many tasks; the list of their names is returned.
+    """
     def write(df, folder):
         df.write.option("header", True).option("emptyValue", "").csv(folder)
 
-    return _write_one_file(word_counts.select("count", "name"), report_path(success_prefix, run_time), write)
+    rows = word_counts.select("count", "name")
+    target = report_path(success_prefix, run_time)
+    if shards <= 1:
+        return _write_one_file(rows, target, write)
+    return _write_sharded(rows.repartition(shards, "name"), target, shards, write)
+
+
+def _write_sharded(df: DataFrame, target: str, shards: int, write) -> list[str]:
+    spark = df.sparkSession
+    stem = target.removesuffix(".csv")
+    names = [f"{stem}-{i:05d}-of-{shards:05d}.csv" for i in range(shards)]
+    for name in names:
+        fs, dest, _ = _hadoop(spark, name)
+        if fs.exists(dest):
+            raise FileExistsError(f"output already exists: {name}")
+    staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
+    write(df, staging)
+    sfs, spath, jvm = _hadoop(spark, staging)
+    parts = sorted((s.getPath() for s in sfs.listStatus(spath) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    fs, dest, _ = _hadoop(spark, names[0])
+    fs.mkdirs(dest.getParent())
+    raw = fs.getRawFileSystem() if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs) else fs
+    # Empty partitions write no file; their shards get a header-only file.
+    for i, name in enumerate(names):
+        out = jvm.org.apache.hadoop.fs.Path(name)
+        if i < len(parts):
+            if not raw.rename(parts[i], out):
+                raise RuntimeError(f"could not move the output to {name}")
+        else:
+            stream = raw.create(out, False)
+            stream.write(bytearray(b"count,name\n"))
+            stream.close()
+    sfs.delete(spath, True)
+    return names
 
 
 def read_csv_report(spark: SparkSession, location: str) -> DataFrame:

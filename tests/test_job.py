@@ -167,3 +167,20 @@ def test_awkward_names_are_kept_literally(spark):
             "a.tar-processed-20250102030405.gz",
         ]
     )
+
+
+def test_sharded_report(spark):
+    root = tempfile.mkdtemp(prefix="outputs-")
+    counts = spark.createDataFrame([(f"w{i}", i + 1) for i in range(50)] + [("", 7)], "name string, count bigint")
+    paths = out.write_csv_report(counts, f"{root}/out/", T1, shards=4)
+    assert paths == [f"{root}/out/word-count-20250102030405-{i:05d}-of-00004.csv" for i in range(4)]
+    rows = []
+    for p in paths:
+        got = lines(p)
+        assert got[0] == "count,name"
+        rows += got[1:]
+    assert sorted(rows) == sorted([f"{i + 1},w{i}" for i in range(50)] + ["7,"])
+    assert sorted(os.listdir(f"{root}/out")) == sorted(os.path.basename(p) for p in paths)
+    few = out.write_csv_report(counts.limit(1), f"{root}/few/", T1, shards=3)
+    assert all(lines(p)[0] == "count,name" for p in few) and sum(len(lines(p)) - 1 for p in few) == 1
+    assert sorted(os.listdir(f"{root}/few")) == sorted(os.path.basename(p) for p in few)
