@@ -186,3 +186,35 @@ STALE_PENDING_FILES_SQL = f"""
 SELECT file_id, count(*) AS missed_runs, arg_min(run_id, (started_at, run_id)) AS first_missed_run
 FROM c GROUP BY file_id
 """
+
+
+def report_diff_between_runs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per replayed run: the ``k`` names whose count changed most since the bucket's previous report.
+
+    Runs are those that took tokens; each is compared with the previous such
+    run of its bucket (by start, then run id). A name missing from one side
+    counts as 0 there. Ranked by absolute change, then name.
+    """
+    from inkling.operators.objects import materialize
+
+    reports = materialize(run_word_counts(spark, tables_dir))
+    runs = read_runs(spark, tables_dir).select("run_id", "bucket", "started_at")
+    with_reports = runs.join(reports.select("run_id").distinct(), "run_id", "left_semi")
+    order = Window.partitionBy("bucket").orderBy("started_at", "run_id")
+    follows = with_reports.select("run_id", F.lag("run_id").over(order).alias("prev_run_id")).where(F.col("prev_run_id").isNotNull())
+    follows = broadcast_if_small(follows)
+    current = reports.join(follows, "run_id")
+    previous = reports.select(F.col("run_id").alias("prev_run_id"), "name", F.col("count").alias("prev_count")).join(follows, "prev_run_id")
+    both = current.join(previous, ["run_id", "prev_run_id", "name"], "full_outer")
+    change = F.coalesce("count", F.lit(0)) - F.coalesce("prev_count", F.lit(0))
+    diffs = both.select(
+        "run_id",
+        "prev_run_id",
+        "name",
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        F.coalesce("prev_count", F.lit(0)).cast("long").alias("prev_count"),
+        change.cast("long").alias("change"),
+    ).where(F.col("change") != 0)
+    w = Window.partitionBy("run_id").orderBy(F.abs("change").desc(), F.col("name").asc())
+    ranked = diffs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("run_id", "prev_run_id", F.col("rank").cast("int").alias("rank"), "name", "count", "prev_count", "change")

@@ -98,3 +98,22 @@ def test_asof_lookup_matches_scan(spark):
         earlier = sorted(((t, i) for gg, t, i in events if gg == g and t <= ts), reverse=True)
         assert nxt[rid] == (later[0][1] if later else None)
         assert prev[rid] == (earlier[0][1] if earlier else None)
+
+
+def test_report_diff_between_runs(spark, replay):
+    d, assigned, files, run_rows = replay
+    per_run = {r: c for r, c in per_run_counts(assigned, files).items() if c}
+    by_bucket = defaultdict(list)
+    for r in sorted(run_rows, key=lambda r: (r["started_at"], r["run_id"])):
+        if r["run_id"] in per_run:
+            by_bucket[r["bucket"]].append(r["run_id"])
+    exp = {}
+    for ids in by_bucket.values():
+        for prev, cur in zip(ids, ids[1:]):
+            a, b = per_run[cur], per_run[prev]
+            changes = [(n, a.get(n, 0), b.get(n, 0)) for n in set(a) | set(b) if a.get(n, 0) != b.get(n, 0)]
+            changes.sort(key=lambda t: (-abs(t[1] - t[2]), t[0]))
+            for i, (n, c, p) in enumerate(changes[:10]):
+                exp[(cur, i + 1)] = (prev, n, c, p, c - p)
+    got = {(r.run_id, r.rank): (r.prev_run_id, r.name, r["count"], r.prev_count, r.change) for r in runs.report_diff_between_runs(spark, d).collect()}
+    assert got == exp
