@@ -62,7 +62,7 @@ def test_record_routing_and_union(spark):
 
 
 def test_blank_failure_messages(spark):
-    msgs = [None, "", " \t", "\u2003", "\u001c", "m", "\u00a0", "\u0001", "\ufeff", " ", "\u3000"]
+    msgs = [None, "", " \t", "\u2003", "\u001c", "m", "\u00a0", "\u0001", "\ufeff", "\u2007", "\u3000"]
     df = spark.createDataFrame([(m,) for m in msgs], "message string")
     kept = sorted(r.message for r in FL.drop_blank_failures(df).collect())
-    assert kept == sorted(["m", "\u00a0", "\u0001", "\ufeff", " "])
+    assert kept == sorted(["m", "\u00a0", "\u0001", "\ufeff", "\u2007"])
