@@ -116,9 +116,13 @@ def tfidf_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each non-empty token, the ascending list of files that contain it."""
-    pairs = word_count_per_file(spark, tables_dir).where(F.col("name") != "").select("name", "file_id")
-    return pairs.groupBy("name").agg(F.array_sort(F.collect_list("file_id")).alias("file_ids"))
+    """For each non-empty token, the ascending list of files that contain it.
+
+    File ids are gathered as sets, which each task already de-duplicates before
+    the single exchange by token.
+    """
+    toks = pending_tokens(spark, tables_dir, ("file_id",)).where(F.col("token") != "")
+    return toks.groupBy(F.col("token").alias("name")).agg(F.array_sort(F.collect_set("file_id")).alias("file_ids"))
 
 
 def vocabulary_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
