@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from inkling.functions.times import utc_date
 
 from inkling.operators.objects import broadcast_if_small as _maybe_broadcast
+from inkling.operators.objects import materialize
 
 
 def asof_lookup(
@@ -49,6 +50,9 @@ def asof_lookup(
     ev = ev.withColumn("_first_day", F.min(utc_date(F.col("_t"))).over(span)).withColumn(
         "_last_day", F.max(utc_date(F.col("_t"))).over(span)
     )
+    # The event table is small; computing it once here keeps the bounds, the
+    # intervals and their size checks from each re-running its derivation.
+    ev = materialize(ev)
     bounds = ev.select(*by, "_first_day", "_last_day").distinct()
     intervals = ev.where(F.col("_lo").isNull() | F.col("_hi").isNull() | (F.col("_lo") < F.col("_hi"))).select(
         *by,
