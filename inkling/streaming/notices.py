@@ -138,8 +138,9 @@ def word_count(spark: SparkSession, source: str, listing: DataFrame, **kw) -> Da
         return _new_file_messages(stream).select("file_id").dropDuplicates(["file_id"])
 
     def per_batch(batch):
-        ids = batch.select("file_id").distinct()
-        # A micro-batch's ids are broadcast only when a size check shows they are few.
+        # The batch's ids are written once (each use of the batch would rerun
+        # its stateful plan) and broadcast only when a size check shows they are few.
+        ids = objects.materialize(batch.select("file_id").distinct())
         if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
             ids = F.broadcast(ids)
         bodies = listing.select("file_id", "path", "content", *LOCATOR).join(ids, "file_id", "left_semi")
