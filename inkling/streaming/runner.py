@@ -22,7 +22,7 @@ def file_source_path(path: str) -> str:
     return path
 
 
-def run_to_table(
+def start_to_table(
     spark: SparkSession,
     source: str,
     schema,
@@ -32,12 +32,16 @@ def run_to_table(
     reduce: Callable[[DataFrame], DataFrame],
     files_per_trigger: int | None = None,
     work_folder: str | None = None,
-) -> str:
-    """Run the stream until all present input is processed; return the result table folder.
+    trigger: dict | None = None,
+):
+    """Start the stream and return ``(query, result table folder)`` without waiting.
 
     ``prepare`` holds the streaming (stateful) part, ``per_batch`` turns a
     micro-batch into keyed updates and ``reduce`` merges updates into the
-    table. Restarting with the same ``work_folder`` resumes from the checkpoint.
+    table. ``trigger`` is passed to ``DataStreamWriter.trigger`` (default:
+    process what is present, then stop); for a continuous job pass e.g.
+    ``{"processingTime": "1 minute"}``. Restarting with the same
+    ``work_folder`` resumes from the checkpoint.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -54,9 +58,25 @@ def run_to_table(
     query = (
         stream.writeStream.foreachBatch(fold)
         .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .queryName(f"{name}-{os.path.basename(work)}")
         .start()
     )
+    return query, table
+
+
+def run_to_table(
+    spark: SparkSession,
+    source: str,
+    schema,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    per_batch: Callable[[DataFrame], DataFrame],
+    reduce: Callable[[DataFrame], DataFrame],
+    files_per_trigger: int | None = None,
+    work_folder: str | None = None,
+) -> str:
+    """Run the stream until all present input is processed; return the result table folder."""
+    query, table = start_to_table(spark, source, schema, name, prepare, per_batch, reduce, files_per_trigger, work_folder)
     query.awaitTermination()
     return table

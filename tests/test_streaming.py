@@ -62,3 +62,29 @@ def test_stream_word_count_counts_each_file_once(spark, halves, odd):
     ids = {n["file_id"] for n in notes if n["event_type"] == "OBJECT_FINALIZE" and brute.ingestable(n["path"])}
     rows = [r for r in brute.distinct_by(brute.load(odd, "inbox_files"), "file_id") if r["file_id"] in ids]
     assert got == dict(brute.counts(brute.text_of(r) for r in rows))
+
+
+def test_continuous_trigger_picks_up_new_files(spark, halves):
+    from inkling.sinks.versioned import read_table_or_empty
+    from inkling.streaming.runner import start_to_table
+
+    folder, first, second = halves
+    src, work = tempfile.mkdtemp(dir=folder), tempfile.mkdtemp(dir=folder)
+    pq.write_table(first, os.path.join(src, "part-0.parquet"))
+
+    def per_batch(batch):
+        return batch.groupBy("notice_id").count()
+
+    def reduce(rows):
+        return rows.groupBy("notice_id").agg({"count": "sum"}).withColumnRenamed("sum(count)", "count")
+
+    query, table = start_to_table(spark, src, S.NOTICE_SCHEMA, "continuous", lambda s: s, per_batch, reduce,
+                                  work_folder=work, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        pq.write_table(second, os.path.join(src, "part-1.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_table_or_empty(spark, table, "notice_id bigint, count bigint")
+    assert got.agg({"count": "sum"}).first()[0] == first.num_rows + second.num_rows
