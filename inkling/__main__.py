@@ -1,6 +1,6 @@
 """Run the incremental word count from the command line.
 
-    spark-submit --py-files inkling.zip -m inkling \\
+    spark-submit --py-files inkling.zip inkling/__main__.py \\
         --input-glob 's3a://landing/in/**' --success-prefix 's3a://reports/' --failure-prefix 's3a://errors/'
 
 or ``python -m inkling ...`` for a local session. All three options are
