@@ -16,7 +16,7 @@ from inkling.reports.landing import _pending_keys
 from inkling.reports.words import pending_texts
 from inkling.sources.tables import read_runs
 
-# Reference time for backlog ages.
+# Time against which backlog ages are measured.
 BACKLOG_TIME = utc_instant(2026, 5, 1)
 
 
