@@ -144,6 +144,7 @@ def test_compressed_files_by_extension(spark):
         z.writestr("one.txt", "zeta ")
         z.writestr("two.txt", "eta")
     write(f"{root}/in/d.zip", buf.getvalue())
+    # Made-up malformed UTF-8 for the test: the stray byte becomes U+FFFD and is stripped.
     write(f"{root}/in/e.txt", b"ab\xffcd e")
     r = run_word_count(spark, f"{root}/in/*", f"{root}/out/", f"{root}/err/", T1)
     assert report(spark, r.report_path) == {"alpha": 1, "beta": 1, "gamma": 1, "delta": 1, "zeta": 1, "eta": 1, "abcd": 1, "e": 1}
