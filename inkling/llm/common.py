@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +49,84 @@ def remove_stored(spark: SparkSession) -> None:
     while _stored:
         path = jvm.org.apache.hadoop.fs.Path(_stored.pop())
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def word_hashes(text: Column) -> Column:
+    """A 64-bit hash of every word of a text, in order."""
+    return F.transform(words(text), lambda word: F.xxhash64(word))
+
+
+def list_column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an array column of 64-bit integers, end to end, and where each row's values begin."""
+    column = batch.column(name)
+    offsets = column.offsets.to_numpy()
+    return column.values.to_numpy()[: offsets[-1]].view(np.uint64), offsets
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A bijective scramble of 64-bit integers."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` consecutive values; empty if there are fewer."""
+    count = len(hashes) - length + 1
+    if count <= 0:
+        return np.empty(0, dtype=np.uint64)
+    # Runs of doubling lengths are hashed from two halves each.
+    total, size = hashes.copy(), 1
+    while size * 2 <= length:
+        total = mixed(total[:-size] * np.uint64(3) + total[size:] * np.uint64(0x9E3779B97F4A7C15))
+        size *= 2
+    if size < length:
+        rest = length - size
+        total = mixed(total[:count] * np.uint64(5) + total[rest : rest + count] * np.uint64(0xD1B54A32D192ED03))
+    return total[:count]
+
+
+def shared_keys(rows: DataFrame, key: str, value: str, *others: str) -> DataFrame:
+    """The ``rows`` whose ``key`` has several values, with ``first``, the smallest of them.
+
+    ``key`` and ``value`` are 64-bit integers without nulls. Each partition is
+    read once in order, so a key with very many rows takes no more memory.
+    """
+    columns = [key, value, *others]
+    rows = rows.select(*columns)
+    schema = rows.schema.add("first", "long")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows of the latest key for as long as only one value of it is known.
+        waiting: list[pa.RecordBatch] = []
+        last_key = first = None
+        several = False
+
+        def out(batch: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*batch.columns, pa.array(firsts, pa.int64())], names=[*columns, "first"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, values = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            sizes = np.diff(np.r_[starts, len(keys)])
+            firsts, lasts = values[starts].copy(), values[starts + sizes - 1]
+            goes_on = keys[0] == last_key
+            if goes_on:
+                firsts[0] = first
+            many = firsts != lasts
+            if goes_on:
+                many[0] |= several
+            if waiting and (many[0] or not goes_on):
+                if goes_on:
+                    yield from (out(w, np.full(w.num_rows, first)) for w in waiting)
+                waiting = []
+            last_key, first, several = keys[-1], firsts[-1], bool(many[-1])
+            if not several:
+                waiting.append(batch.slice(int(starts[-1])))
+            keep = np.repeat(many, sizes)
+            if keep.any():
+                yield out(batch.filter(pa.array(keep)), np.repeat(firsts, sizes)[keep])
+
+    return rows.repartition(key).sortWithinPartitions(key, value).mapInArrow(mark, schema)
