@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from inkling.llm.common import list_column, mixed, read_table, sequence_hashes, shared_keys, store, word_hashes
 from inkling.llm.components import connected_components
@@ -24,7 +25,7 @@ from inkling.operators.objects import broadcast_if_small
 SHINGLE = 5
 # Documents link when 100 * shared >= SIMILAR * all.
 SIMILAR = 80
-GROUPS = 64
+GROUPS = 256
 # Shingles known to be frequent come last in the order of rarity. Any such list
 # gives the same result; a longer one compares fewer documents.
 FREQUENT = 1 << 17
@@ -56,7 +57,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4")
+    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=GROUPS).astype("<i4")
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +98,8 @@ class CountTree:
             tops, low, high = np.maximum.reduceat(tops, starts), np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
             self.levels.append((tops, low, high))
 
-    def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, point) that the counts allow to be alike."""
+    def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs (query, point) that the counts allow to be alike, and the most each can share."""
         totals = points.sum(1)
         query, box = np.indices((len(points), len(self.levels[-1][0]))).reshape(2, -1)
         for depth in range(len(self.levels) - 1, -1, -1):
@@ -106,48 +107,56 @@ class CountTree:
             total = totals[query]
             fits = (100 * high[box] >= SIMILAR * total) & (100 * total >= SIMILAR * low[box])
             query, box = query[fits], box[fits]
-            most = np.concatenate([np.minimum(points[query[i : i + 65536]], tops[box[i : i + 65536]]).sum(1) for i in range(0, len(query), 65536)] or [np.empty(0)])
+            most = np.concatenate([np.minimum(points[query[i : i + 4096]], tops[box[i : i + 4096]]).sum(1) for i in range(0, len(query), 4096)] or [np.empty(0)])
             fits = enough(most, totals[query], low[box])
-            query, box = query[fits], box[fits]
+            query, box, most = query[fits], box[fits], most[fits]
             if depth:
                 size = len(self.levels[depth - 1][0])
                 query = np.repeat(query, self.fan_out)
                 box = (box[:, None] * self.fan_out + np.arange(self.fan_out)).ravel()
                 query, box = query[box < size], box[box < size]
-        return query, self.order[box]
-
-
-def _search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of different components within each group of documents that share a shingle; rows come in groups."""
-    rest = None
-
-    def pairs(group: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(group["point"]), dtype="<i4").reshape(-1, GROUPS).astype(np.int64)
-        nodes, part = group["node"].to_numpy(), pd.factorize(group["part"])[0]
-        # Documents of the largest component need not look for others: those look for them.
-        asking = np.flatnonzero(part != np.bincount(part).argmax())
-        tree, found = CountTree(points), []
-        for first in range(0, len(asking), 256):
-            some = asking[first : first + 256]
-            query, point = tree.search(points[some])
-            query = some[query]
-            apart = part[query] != part[point]
-            found.append(np.stack([nodes[query[apart]], nodes[point[apart]]], 1))
-        found = np.concatenate([*found, np.empty((0, 2), dtype=np.int64)])
-        return pd.DataFrame({"a": found.max(1), "b": found.min(1)}).drop_duplicates()
+        return query, self.order[box], most
+
+
+def _apart_in_group(group: pd.DataFrame, nearest: bool) -> pd.DataFrame:
+    """Pairs of different components that may be alike; with ``nearest``, only the likeliest for a document and component."""
+    points = np.frombuffer(b"".join(group["point"]), dtype="<i4").reshape(-1, GROUPS)
+    nodes, part = group["node"].to_numpy(), pd.factorize(group["part"])[0]
+    # Documents of the largest component need not look for others: those look for them.
+    asking = np.flatnonzero(part != np.bincount(part).argmax())
+    tree, found = CountTree(points), []
+    for first in range(0, len(asking), 256):
+        some = asking[first : first + 256]
+        query, point, most = tree.search(points[some])
+        query = some[query]
+        pairs = pd.DataFrame({"query": query, "part": part[point], "point": point, "share": most / (points[query].sum(1) + points[point].sum(1))})
+        pairs = pairs[part[query] != part[point]]
+        if nearest:
+            pairs = pairs.sort_values("share", ascending=False, kind="stable").drop_duplicates(["query", "part"])
+        found.append(np.stack([nodes[pairs["query"]], nodes[pairs["point"]]], 1))
+    found = np.concatenate([*found, np.empty((0, 2), dtype=np.int64)])
+    return pd.DataFrame({"a": found.max(1), "b": found.min(1)}).drop_duplicates()
+
+
+def _search_groups(nearest: bool):
+    """A step over rows in order of ``sig`` that searches each group of documents with that shingle."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = rest["sig"].iloc[-1] if len(rest) else None
+            ready, rest = rest[rest["sig"] != last], rest[rest["sig"] == last]
+            found = [_apart_in_group(group, nearest) for _, group in ready.groupby("sig", sort=False)]
+            if found:
+                yield pd.concat(found).drop_duplicates()
+        if rest is not None and len(rest):
+            yield _apart_in_group(rest, nearest)
 
-    for batch in batches:
-        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = rest["sig"].iloc[-1] if len(rest) else None
-        ready, rest = rest[rest["sig"] != last], rest[rest["sig"] == last]
-        found = [pairs(group) for _, group in ready.groupby("sig", sort=False)]
-        if found:
-            yield pd.concat(found).drop_duplicates()
-    if rest is not None and len(rest):
-        yield pairs(rest)
+    return search
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     def test(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
@@ -158,11 +167,11 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _may_be_alike(a: pd.Series, b: pd.Series) -> pd.Series:
     if not len(a):
         return pd.Series([], dtype=bool)
-    x, y = (np.frombuffer(b"".join(s), dtype="<i4").reshape(-1, GROUPS).astype(np.int64) for s in (a, b))
+    x, y = (np.frombuffer(b"".join(s), dtype="<i4").reshape(-1, GROUPS) for s in (a, b))
     return pd.Series(enough(np.minimum(x, y).sum(1), x.sum(1), y.sum(1)))
 
 
@@ -195,14 +204,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(sigs), pa.array(np.repeat(np.array(list(signed), dtype=np.int64), sizes))], names=["sig", "node"])
 
     shared = store(shared_keys(texts.mapInArrow(sign, "sig long, node long"), "sig", "node").distinct(), "shared-shingles")
+    # A passage has several rare shingles, which the same documents share: one of them is enough.
+    members = shared.groupBy("sig").agg(F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"))
+    shared = store(shared.join(members.groupBy("n", "x", "y").agg(F.min("sig").alias("sig")), "sig", "left_semi"), "shared-shingles")
     nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
     nodes = store(nodes.join(shared.select("node").distinct(), "node"), "shingle-points")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Those of the distinct ``pairs`` (a, b) that are alike."""
-        of = lambda table, side, column: table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
-        likely = pairs.join(of(nodes, "a", "point"), "a").join(of(nodes, "b", "point"), "b").where(_may_be_alike("point_a", "point_b"))
-        likely = store(likely.select("a", "b"), "likely-pairs")
+    of = lambda table, side, column: table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
+
+    def alike(likely: DataFrame) -> DataFrame:
+        """Those of the distinct pairs (a, b) that are alike."""
+        likely = store(likely, "likely-pairs")
         needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
 
         def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,14 +228,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return likely.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b").where(_alike("shingles_a", "shingles_b")).select("a", "b")
 
     # First every document is compared with one other for each shingle; that joins most of a group.
-    stars = alike(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
-    stars = store(stars, "links-to-first")
-    parts = connected_components(stars).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
-    # Then what is still apart within a group is searched by the tree.
-    apart = shared.select("sig", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "point"), "node")
-    found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups, "a long, b long").distinct()
-    links = stars.unionByName(alike(found))
+    stars = shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    stars = stars.join(of(nodes, "a", "point"), "a").join(of(nodes, "b", "point"), "b").where(_may_be_alike("point_a", "point_b"))
+    stars = store(alike(stars.select("a", "b")), "links-to-first")
+    # Then the tree searches what is still apart within a group: first the likeliest
+    # partners, which join most of the rest, and in the end all that are possible.
+    links = stars
+    for nearest in (True, False):
+        parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
+        apart = shared.select("sig", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "point"), "node")
+        found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long").distinct()
+        links = store(links.unionByName(alike(found)), "links")
     # Documents stand for their sets from here on: the smallest doc_id names a component.
     parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
     members = described.select("doc_id", "n", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
