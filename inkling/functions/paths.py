@@ -31,7 +31,7 @@ def is_ingestable(path: Column) -> Column:
 
 def last_segment(path: Column) -> Column:
     """The name after the last '/'."""
-    return F.regexp_extract(path, "([^/]*)$", 1)
+    return F.regexp_extract(path, "([^/]*)\\z", 1)
 
 
 def is_hidden(path: Column) -> Column:
@@ -45,11 +45,11 @@ def archive_destination(uri: Column, stamp: Column) -> Column:
     The name is split at its last dot; a name without a dot keeps all of it
     as the stem and gets no extension.
     """
-    folder = F.regexp_extract(uri, "^(.*/)", 1)
-    name = F.regexp_extract(uri, "([^/]*)$", 1)
+    folder = F.regexp_extract(uri, "(?s)^(.*/)", 1)
+    name = F.regexp_extract(uri, "([^/]*)\\z", 1)
     has_dot = name.contains(".")
-    stem = F.when(has_dot, F.regexp_extract(name, "^(.*)\\.[^.]*$", 1)).otherwise(name)
-    ext = F.when(has_dot, F.regexp_extract(name, "(\\.[^.]*)$", 1)).otherwise(F.lit(""))
+    stem = F.when(has_dot, F.regexp_extract(name, "(?s)^(.*)\\.[^.]*\\z", 1)).otherwise(name)
+    ext = F.when(has_dot, F.regexp_extract(name, "(\\.[^.]*)\\z", 1)).otherwise(F.lit(""))
     return F.concat(folder, F.lit(ARCHIVE_FOLDER + "/"), stem, F.lit("-processed-"), stamp, ext)
 
 
@@ -63,12 +63,12 @@ def glob_regex(glob: Column) -> Column:
     parked = F.regexp_replace(quoted, "\\*\\*", "\u0000")
     single = F.regexp_replace(parked, "\\*", "\\\\E[^/]*\\\\Q")
     double = F.regexp_replace(single, "\u0000", "\\\\E.*\\\\Q")
-    return F.concat(F.lit("^"), double, F.lit("$"))
+    return F.concat(F.lit("(?s)^"), double, F.lit("\\z"))
 
 
 def glob_regex_text(glob: str) -> str:
     """The same translation for a glob given as a Python string."""
-    out = ["^"]
+    out = ["(?s)^"]
     i = 0
     while i < len(glob):
         if glob.startswith("**", i):
@@ -83,5 +83,5 @@ def glob_regex_text(glob: str) -> str:
                 j += 1
             out.append("\\Q" + glob[i:j].replace("\\E", "\\E\\\\E\\Q") + "\\E")
             i = j
-    out.append("$")
+    out.append("\\z")
     return "".join(out)

@@ -57,7 +57,9 @@ def parse_utc_stamp(stamp: Column) -> Column:
     def part(start, length):
         return F.substring(stamp, start, length).try_cast("int")
 
-    return F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2), F.lit("UTC"))
+    # A timestamp could also be made from second 60.
+    second = F.when(part(13, 2) < 60, part(13, 2))
+    return F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), second, F.lit("UTC"))
 
 
 def whole_minutes_between(start: Column, end: Column) -> Column:

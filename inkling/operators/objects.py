@@ -49,8 +49,8 @@ def keep_one_per(df: DataFrame, key: list[str], row_id: list[str]) -> DataFrame:
 
     Only ``key`` and ``row_id`` are shuffled, to find the surplus rows. When the
     surplus is small enough to broadcast (checked with a count first), it is
-    removed by a broadcast anti-join next to the scan; otherwise the rows are
-    de-duplicated by a keyed aggregation, which still collapses copies map-side.
+    removed by a broadcast anti-join next to the scan; otherwise a join keeps
+    the same rows at the cost of a shuffle.
     """
     ids = df.select(*key, *row_id)
     keep = ids.groupBy(*key).agg(F.min(F.struct(*row_id)).alias("_keep")).select(
@@ -69,7 +69,7 @@ def keep_one_per(df: DataFrame, key: list[str], row_id: list[str]) -> DataFrame:
     if len(rows) <= max_rows and size <= limit:
         small = spark.createDataFrame(rows, surplus.schema)
         return df.join(F.broadcast(small), row_id, "left_anti")
-    return df.dropDuplicates(key)
+    return df.join(keep.select(*row_id), row_id, "left_semi")
 
 
 def distinct_objects(listing: DataFrame, key: str = "file_id") -> DataFrame:

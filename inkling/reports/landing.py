@@ -182,7 +182,7 @@ def archived_files_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     stamps = F.regexp_extract_all(P.last_segment(F.col("path")), F.lit("-processed-([0-9]{14})"), 1)
     valid = F.filter(F.transform(stamps, lambda s: parse_utc_stamp(s)), lambda t: t.isNotNull())
-    moved = keys.select("file_id", "bucket", F.element_at(valid, -1).alias("moved_at")).where(F.col("moved_at").isNotNull())
+    moved = keys.select("file_id", "bucket", F.try_element_at(valid, F.lit(-1)).alias("moved_at")).where(F.col("moved_at").isNotNull())
     runs = read_runs(spark, tables_dir).select("bucket", "started_at", "run_id")
     found = asof_lookup(moved, runs, ["bucket"], "moved_at", "started_at", "run_id", ["run_id"], "previous")
     return found.select("file_id", "moved_at", "run_id")

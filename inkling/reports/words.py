@@ -60,13 +60,18 @@ def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: tokens, distinct tokens and empty tokens (blank files give zeros), in one pass."""
-    texts = pending_texts(spark, tables_dir, ("file_id",), by_file=True)
-    per_name = tokens.tokenize(texts, keep_blank=True).groupBy("file_id", "token").agg(F.count("token").alias("n"))
-    return per_name.groupBy("file_id").agg(
-        F.sum("n").cast("long").alias("tokens"),
-        F.count("token").cast("long").alias("names"),
-        F.coalesce(F.sum(F.when(F.col("token") == "", F.col("n"))), F.lit(0)).cast("long").alias("empty_tokens"),
+    """Per file: tokens, distinct tokens and empty tokens, counted inside each row without a shuffle.
+
+    Files without tokens, blank or of stop words only, give zeros.
+    """
+    pieces = F.when(tx.has_text(F.col("text")), tx.split_pieces(F.col("text")))
+    toks = F.transform(F.filter(pieces, lambda p: ~tx.is_stop_piece(p)), tx.strip_non_word)
+    files = pending_texts(spark, tables_dir, ("file_id",)).select("file_id", F.coalesce(toks, F.array().cast("array<string>")).alias("t"))
+    return files.select(
+        "file_id",
+        F.size("t").cast("long").alias("tokens"),
+        F.size(F.array_distinct("t")).cast("long").alias("names"),
+        F.size(F.filter("t", lambda t: t == "")).cast("long").alias("empty_tokens"),
     )
 
 
@@ -185,7 +190,9 @@ def non_ascii_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary size from a mergeable HyperLogLog sketch (about 0.4% standard error)."""
     toks = pending_tokens(spark, tables_dir)
-    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", 16)).cast("double").alias("estimate"))
+    # Sketches pass over empty strings, so the empty token is added.
+    empty = F.coalesce(F.max((F.col("token") == "").cast("int")), F.lit(0))
+    return toks.agg((F.hll_sketch_estimate(F.hll_sketch_agg("token", 16)) + empty).cast("double").alias("estimate"))
 
 
 def approx_tokens_per_file_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def write_csv_report(word_counts: DataFrame, success_prefix: str, run_time: date
     header, written by as many tasks; the list of their names is returned.
     """
     def write(df, folder):
-        df.write.option("header", True).option("emptyValue", "").csv(folder)
+        # One file for each task, whatever the session allows: a shard is one file.
+        df.write.option("header", True).option("emptyValue", "").option("maxRecordsPerFile", 0).csv(folder)
 
     rows = word_counts.select("count", "name")
     target = report_path(success_prefix, run_time)
@@ -87,6 +88,8 @@ def _write_sharded(df: DataFrame, target: str, shards: int, write) -> list[str]:
     write(df, staging)
     sfs, spath, jvm = _hadoop(spark, staging)
     parts = sorted((s.getPath() for s in sfs.listStatus(spath) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    if len(parts) > shards:
+        raise RuntimeError(f"{len(parts)} files for {shards} shards in {staging}")
     fs, dest, _ = _hadoop(spark, names[0])
     fs.mkdirs(dest.getParent())
     raw = fs.getRawFileSystem() if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs) else fs
@@ -113,7 +116,7 @@ def read_csv_report(spark: SparkSession, location: str) -> DataFrame:
 def write_failure_log(failures: DataFrame, failure_prefix: str, run_time: datetime, message: str = "message") -> str:
     """Write non-blank failure messages, one per line, to ``<prefix>word-count-error-<stamp>``."""
     def write(df, folder):
-        df.write.text(folder)
+        df.write.option("maxRecordsPerFile", 0).text(folder)
 
     return _write_one_file(drop_blank_failures(failures, message).select(message), error_log_path(failure_prefix, run_time), write)
 

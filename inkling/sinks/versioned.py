@@ -68,4 +68,6 @@ def merge_version(
     spark = updates.sparkSession
     previous = read_latest(spark, table_dir, updates.schema, below=version)
     merged = updates if previous is None else previous.unionByName(updates)
-    reduce(merged).write.mode("overwrite").parquet(version_path(table_dir, version))
+    # The success mark tells a whole version from a broken one, so it is written whatever the session says.
+    marked = reduce(merged).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.mode("overwrite").parquet(version_path(table_dir, version))

@@ -55,10 +55,11 @@ def glob_root(glob: str) -> str:
 
 
 def _list_trees(batches, prefix: str):
-    fs = filesystem(prefix, "/")
+    fs = None
     for pdf in batches:
         rows = []
         for folder in pdf["folder"]:
+            fs = fs or filesystem(prefix, folder)
             for info in fs.get_file_info(pafs.FileSelector(folder, recursive=True, allow_not_found=True)):
                 if info.type == pafs.FileType.File:
                     rows.append((prefix + info.path, info.size, info.mtime))
@@ -119,15 +120,30 @@ def decompress_by_name(name: str, data: bytes) -> bytes:
     return data
 
 
+# Files leave a task in batches of about this size.
+BATCH_BYTES = 64 << 20
+
+
 def _read_bytes(batches, prefix: str, decompress: bool):
-    fs = filesystem(prefix, "/")
+    def batch(paths, contents):
+        return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())], names=["path", "content"])
+
+    fs = None
     for pdf in batches:
-        contents = []
+        paths, contents, size = [], [], 0
         for location in pdf["path"]:
+            # Object stores can only be opened by a path that names a bucket.
+            fs = fs or filesystem(prefix, split_location(location)[1])
             with fs.open_input_stream(split_location(location)[1], compression=None) as f:
                 data = f.read()
+            paths.append(location)
             contents.append(decompress_by_name(location, data) if decompress else data)
-        yield pa.RecordBatch.from_arrays([pa.array(pdf["path"], pa.string()), pa.array(contents, pa.binary())], names=["path", "content"])
+            size += len(contents[-1])
+            if size >= BATCH_BYTES:
+                yield batch(paths, contents)
+                paths, contents, size = [], [], 0
+        if paths:
+            yield batch(paths, contents)
 
 
 def read_bytes(files: DataFrame, prefix: str = "", path: str = "path", decompress: bool = False) -> DataFrame:
