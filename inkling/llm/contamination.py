@@ -27,7 +27,8 @@ SEEDS_PER_PASS = 1_000_000
 
 def _word_hashes(text: Column) -> Column:
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    # 32 bits: a match needs many words in a row, and the words around every meeting point are shuffled.
+    return F.transform(words, lambda w: F.hash(w))
 
 
 def _seeds(df: DataFrame, *columns: str) -> DataFrame:
