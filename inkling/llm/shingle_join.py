@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from inkling.llm.common import list_column, mixed, read_table, sequence_hashes, shared_keys, store, word_hashes
 from inkling.llm.components import connected_components
@@ -25,11 +25,14 @@ from inkling.operators.objects import broadcast_if_small
 SHINGLE = 5
 # Documents link when 100 * shared >= SIMILAR * all.
 SIMILAR = 80
-GROUPS = 256
+GROUPS = 512
+# Longer sets also keep finer counts, of four shingles a group or fewer.
+LONG = 4 * GROUPS
 # Shingles known to be frequent come last in the order of rarity. Any such list
 # gives the same result; a longer one compares fewer documents.
 FREQUENT = 1 << 17
 FREQUENT_IN_BATCH = 8
+PAIRS_AT_ONCE = 1 << 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,8 +59,20 @@ def _node(shingles: np.ndarray) -> int:
         return int(mixed(np.array([mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=GROUPS).astype("<i4")
+def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """How many shingles fall into each of ``groups`` (a power of two) equal ranges of hashes."""
+    shift = np.uint64(65 - groups.bit_length())
+    return np.bincount((shingles >> shift).astype(np.int64), minlength=groups)
+
+
+def _point(shingles: np.ndarray) -> bytes:
+    return group_counts(shingles).astype("<u2").tobytes()
+
+
+def _fine_point(shingles: np.ndarray) -> bytes | None:
+    if len(shingles) <= LONG:
+        return None
+    return group_counts(shingles, 1 << (len(shingles) // 4).bit_length()).astype("u1").tobytes()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +84,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(common), pa.int64())])
         sizes = np.r_[np.array([len(s) for s in sets], dtype=np.int64), counts]
         nodes = np.r_[np.array([_node(s) for s in sets], dtype=np.int64), common.view(np.int64)]
-        points = pa.array([group_counts(s).tobytes() for s in sets] + [None] * len(common), pa.binary())
-        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), points], names=["doc_id", "n", "node", "point"])
+        points, fine = (pa.array([make(s) for s in sets] + [None] * len(common), pa.binary()) for make in (_point, _fine_point))
+        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), points, fine], names=["doc_id", "n", "node", "point", "fine"])
 
 
 def rarest(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -119,23 +134,29 @@ class CountTree:
 
 
 def _apart_in_group(group: pd.DataFrame, nearest: bool) -> pd.DataFrame:
-    """Pairs of different components that may be alike; with ``nearest``, only the likeliest for a document and component."""
-    points = np.frombuffer(b"".join(group["point"]), dtype="<i4").reshape(-1, GROUPS)
-    nodes, part = group["node"].to_numpy(), pd.factorize(group["part"])[0]
+    """Pairs of different components that may be alike: node ``a``, node ``b`` of component ``part``, and the most they share.
+
+    With ``nearest``, only the likeliest ``b`` for a document and component.
+    """
+    points = np.frombuffer(b"".join(group["point"]), dtype="<u2").reshape(-1, GROUPS)
+    nodes, parts = group["node"].to_numpy(), group["part"].to_numpy()
+    part = pd.factorize(parts)[0]
     # Documents of the largest component need not look for others: those look for them.
     asking = np.flatnonzero(part != np.bincount(part).argmax())
     tree, found = CountTree(points), []
-    for first in range(0, len(asking), 256):
-        some = asking[first : first + 256]
+    # The more documents a group has, the fewer are searched at once.
+    step = max(1, PAIRS_AT_ONCE // len(points))
+    for first in range(0, len(asking), step):
+        some = asking[first : first + step]
         query, point, most = tree.search(points[some])
         query = some[query]
         pairs = pd.DataFrame({"query": query, "part": part[point], "point": point, "share": most / (points[query].sum(1) + points[point].sum(1))})
         pairs = pairs[part[query] != part[point]]
         if nearest:
             pairs = pairs.sort_values("share", ascending=False, kind="stable").drop_duplicates(["query", "part"])
-        found.append(np.stack([nodes[pairs["query"]], nodes[pairs["point"]]], 1))
-    found = np.concatenate([*found, np.empty((0, 2), dtype=np.int64)])
-    return pd.DataFrame({"a": found.max(1), "b": found.min(1)}).drop_duplicates()
+        found.append(pd.DataFrame({"a": nodes[pairs["query"]], "b": nodes[pairs["point"]], "part": parts[pairs["point"]], "share": pairs["share"].to_numpy()}))
+    nothing = pd.DataFrame({"a": nodes[:0], "b": nodes[:0], "part": parts[:0], "share": np.empty(0)})
+    return pd.concat(found, ignore_index=True) if found else nothing
 
 
 def _search_groups(nearest: bool):
@@ -149,7 +170,7 @@ def _search_groups(nearest: bool):
             ready, rest = rest[rest["sig"] != last], rest[rest["sig"] == last]
             found = [_apart_in_group(group, nearest) for _, group in ready.groupby("sig", sort=False)]
             if found:
-                yield pd.concat(found).drop_duplicates()
+                yield pd.concat(found, ignore_index=True)
         if rest is not None and len(rest):
             yield _apart_in_group(rest, nearest)
 
@@ -167,12 +188,23 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-@F.pandas_udf(BooleanType())
-def _may_be_alike(a: pd.Series, b: pd.Series) -> pd.Series:
+def _most_shared(a: bytes, b: bytes) -> int:
+    """The most that two sets share by their fine counts; the finer of them is added up to the other's groups."""
+    x, y = (np.frombuffer(c, dtype="u1").astype(np.int64) for c in (a, b))
+    groups = min(len(x), len(y))
+    return int(np.minimum(x.reshape(groups, -1).sum(1), y.reshape(groups, -1).sum(1)).sum())
+
+
+@F.pandas_udf(DoubleType())
+def _likeness(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
+    """The largest part that two sets, given by their counts, can share; 0 if that is not enough."""
     if not len(a):
-        return pd.Series([], dtype=bool)
-    x, y = (np.frombuffer(b"".join(s), dtype="<i4").reshape(-1, GROUPS) for s in (a, b))
-    return pd.Series(enough(np.minimum(x, y).sum(1), x.sum(1), y.sum(1)))
+        return pd.Series([], dtype=float)
+    x, y = (np.frombuffer(b"".join(s["point"]), dtype="<u2").reshape(-1, GROUPS) for s in (a, b))
+    most, n, m = np.minimum(x, y).sum(1).astype(np.int64), x.sum(1).astype(np.int64), y.sum(1).astype(np.int64)
+    for i in np.flatnonzero(enough(most, n, m) & a["fine"].notna().to_numpy() & b["fine"].notna().to_numpy()):
+        most[i] = _most_shared(a["fine"][i], b["fine"][i])
+    return pd.Series(np.where(enough(most, n, m), most / (n + m), 0.0))
 
 
 def lower_ascii(text: Column) -> Column:
@@ -189,7 +221,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     are treated as one document until the end.
     """
     texts = docs.select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("words"))
-    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, point binary"), "shingle-sets")
+    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, point binary, fine binary"), "shingle-sets")
     common = described.where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas()
     frequent = common["node"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
@@ -207,39 +239,48 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # A passage has several rare shingles, which the same documents share: one of them is enough.
     members = shared.groupBy("sig").agg(F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"))
     shared = store(shared.join(members.groupBy("n", "x", "y").agg(F.min("sig").alias("sig")), "sig", "left_semi"), "shared-shingles")
-    nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
+    nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("point", "fine")).alias("counts"))
     nodes = store(nodes.join(shared.select("node").distinct(), "node"), "shingle-points")
 
     of = lambda table, side, column: table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
 
-    def alike(likely: DataFrame) -> DataFrame:
-        """Those of the distinct pairs (a, b) that are alike."""
-        likely = store(likely, "likely-pairs")
-        needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+    def likely(pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` whose counts allow them to be alike, with the largest part they can share."""
+        pairs = pairs.join(of(nodes, "a", "counts"), "a").join(of(nodes, "b", "counts"), "b")
+        return pairs.withColumn("share", _likeness("counts_a", "counts_b")).drop("counts_a", "counts_b").where("share > 0")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b) that are alike, compared shingle by shingle."""
+        pairs = store(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "likely-pairs")
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
 
         def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())], names=["node", "shingles"])
+                sets = _sets(batch)
+                # Rows that repeat a doc_id may hold other texts: only the node's own counts.
+                own = pa.array([_node(s) == node for s, node in zip(sets, batch.column("node").to_pylist())], pa.bool_())
+                found = pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+                yield found.filter(own)
 
-        # Rows that repeat a doc_id may hold other texts: only the node's own counts.
         sets = docs.select("doc_id", "text").join(broadcast_if_small(store(needed, "needed-sets")), "doc_id")
         sets = sets.select("node", word_hashes(lower_ascii(F.col("text"))).alias("words")).mapInArrow(collect_sets, "node long, shingles binary")
-        sets = store(sets, "needed-shingles").dropDuplicates(["node"])
-        return likely.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b").where(_alike("shingles_a", "shingles_b")).select("a", "b")
+        sets = store(sets, "needed-shingles")
+        return pairs.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b").where(_alike("shingles_a", "shingles_b")).select("a", "b").distinct()
 
-    # First every document is compared with one other for each shingle; that joins most of a group.
-    stars = shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    stars = stars.join(of(nodes, "a", "point"), "a").join(of(nodes, "b", "point"), "b").where(_may_be_alike("point_a", "point_b"))
-    stars = store(alike(stars.select("a", "b")), "links-to-first")
+    # First every document is compared with the likeliest of the first documents that have its shingles; that joins most of a group.
+    stars = likely(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
+    links = store(alike(stars.groupBy("a").agg(F.max_by("b", "share").alias("b"))), "links-to-first")
     # Then the tree searches what is still apart within a group: first the likeliest
-    # partners, which join most of the rest, and in the end all that are possible.
-    links = stars
+    # partner in each other component, which joins most of the rest, and in the end all that are possible.
     for nearest in (True, False):
         parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
         apart = shared.select("sig", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "point"), "node")
-        found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long").distinct()
-        links = store(links.unionByName(alike(found)), "links")
+        apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "counts.point"), "node")
+        found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long, part long, share double")
+        if nearest:
+            found = found.groupBy("a", "part").agg(F.max_by("b", "share").alias("b"))
+        pairs = likely(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        links = store(links.unionByName(alike(pairs)), "links")
     # Documents stand for their sets from here on: the smallest doc_id names a component.
     parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
     members = described.select("doc_id", "n", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
