@@ -9,7 +9,6 @@ neighbouring words and the empty string is a valid, counted token.
 from __future__ import annotations
 
 import gzip
-import zlib
 
 import pandas as pd
 from pyspark.sql import Column
@@ -34,21 +33,18 @@ BROAD_WHITESPACE_CLASS = (
 NOT_BROAD_BLANK_PATTERN = "[^" + BROAD_WHITESPACE_CLASS + "]"
 
 
-def _gunzip_one(data):
-    if data is None:
-        return None
-    try:
-        return gzip.decompress(data)
-    except (OSError, EOFError, zlib.error):
-        # Not a complete gzip stream: keep the stored bytes, like a reader that
-        # falls back to the raw object.
-        return data
+GZIP_HEADER = b"\x1f\x8b"
+
+
+def gunzip_or_plain(data: bytes | None) -> bytes | None:
+    """Gzip bytes decompressed, and bytes without a gzip header as they are; a damaged gzip stream is an error."""
+    return gzip.decompress(data) if data is not None and data[:2] == GZIP_HEADER else data
 
 
 @F.pandas_udf(T.BinaryType())
 def gunzip(data: pd.Series) -> pd.Series:
     """Decompress gzip bytes (all members); null stays null."""
-    return data.map(_gunzip_one)
+    return data.map(gunzip_or_plain)
 
 
 def is_gzip_name(path: Column) -> Column:

@@ -1,9 +1,8 @@
-"""Running word totals: each run's report merged into a totals table, in run order.
+"""Running word totals: every run's report is added to a totals table.
 
-The totals table is a versioned table (``inkling.sinks.versioned``) with one
-version per run position. Merging run *n* always starts from the newest
-version below *n*, so merging the same run twice writes the same version
-again and changes nothing.
+The table only grows by small deltas, one for each merge, and is summed up
+when it is read. A run's rows count once however often it was merged, so a
+merge can be repeated after a failure, at any time and in any order.
 """
 
 from __future__ import annotations
@@ -11,39 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkling.sinks.versioned import merge_version, read_table_or_empty
+from inkling.sinks.versioned import folder_exists
 
-TOTALS_SCHEMA = "name string, total bigint, first struct<seq:bigint,run_id:bigint>, last struct<seq:bigint,run_id:bigint>"
+DELTA_SCHEMA = "name string, count bigint, started_at timestamp, run_id bigint"
 
 
-def _reduce(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("name").agg(F.sum("total").alias("total"), F.min("first").alias("first"), F.max("last").alias("last"))
-
-
-def merge_run_report(totals_dir: str, report: DataFrame, seq: int, run_id: int) -> None:
-    """Upsert one run's ``(name, count)`` report: new names are inserted, known ones add up."""
-    tag = F.struct(F.lit(seq).cast("long").alias("seq"), F.lit(run_id).cast("long").alias("run_id"))
-    updates = report.select("name", F.col("count").cast("long").alias("total"), tag.alias("first"), tag.alias("last"))
-    merge_version(updates, totals_dir, seq, _reduce)
+def merge_run_reports(totals_dir: str, reports: DataFrame) -> None:
+    """Add the ``(run_id, started_at, name, count)`` reports of one or more runs."""
+    delta = reports.select("name", F.col("count").cast("long").alias("count"), "started_at", F.col("run_id").cast("long").alias("run_id"))
+    delta.write.mode("append").parquet(totals_dir)
 
 
 def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """The running totals as ``(name, total, first_run_id, last_run_id)``."""
-    out = read_table_or_empty(spark, totals_dir, TOTALS_SCHEMA)
-    return out.select("name", "total", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"))
+    """The running totals as ``(name, total, first_run_id, last_run_id)``; runs are in order of their start."""
+    if not folder_exists(spark, totals_dir):
+        return spark.createDataFrame([], "name string, total bigint, first_run_id bigint, last_run_id bigint")
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(totals_dir)
+    once = deltas.groupBy("name", "run_id").agg(F.max("count").alias("count"), F.max("started_at").alias("started_at"))
+    run = F.struct("started_at", "run_id")
+    totals = once.groupBy("name").agg(F.sum("count").alias("total"), F.min(run).alias("first"), F.max(run).alias("last"))
+    return totals.select("name", "total", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"))
 
 
 def replay_into_totals(spark: SparkSession, run_reports: DataFrame, run_order: DataFrame, work: str) -> DataFrame:
-    """Merge ``(run_id, name, count)`` reports run by run in ``run_order`` (``run_id, started_at``).
-
-    The reports are computed once and stored partitioned by run, so each
-    merge reads only its own run's partition.
-    """
-    run_reports.write.partitionBy("run_id").parquet(f"{work}/reports")
-    stored = spark.read.parquet(f"{work}/reports")
-    with_reports = run_order.join(run_reports.select("run_id").distinct(), "run_id", "left_semi")
-    ordered = with_reports.orderBy("started_at", "run_id").select("run_id").collect()
+    """The totals after merging the ``(run_id, name, count)`` reports of all runs in ``run_order`` (``run_id, started_at``)."""
     totals = f"{work}/totals"
-    for seq, row in enumerate(ordered):
-        merge_run_report(totals, stored.where(F.col("run_id") == row.run_id).select("name", "count"), seq, row.run_id)
+    merge_run_reports(totals, run_reports.join(run_order.select("run_id", "started_at"), "run_id"))
     return read_totals(spark, totals)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkling.functions import paths as P
@@ -22,13 +22,18 @@ _SPACE = "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\
 PLAN_TIME = utc_instant(2026, 5, 1)
 
 
-def _keys(spark: SparkSession, tables_dir: str, cols=("file_id", "bucket", "path")) -> DataFrame:
-    """Distinct object versions without their content: a cheap keyed de-duplication."""
-    return read_listing(spark, tables_dir).select(*cols).dropDuplicates(["file_id"])
+def _keys(spark: SparkSession, tables_dir: str, cols=("file_id", "bucket", "path"), only: Column | None = None) -> DataFrame:
+    """Distinct object versions without their content: a cheap keyed de-duplication.
+
+    Repeated rows are equal, so rows outside ``only`` are dropped before they are shuffled.
+    """
+    listing = read_listing(spark, tables_dir)
+    listing = listing if only is None else listing.where(only)
+    return listing.select(*cols).dropDuplicates(["file_id"])
 
 
 def _pending_keys(spark, tables_dir, cols=("file_id", "bucket", "path")) -> DataFrame:
-    return _keys(spark, tables_dir, cols).where(P.is_ingestable(F.col("path")))
+    return _keys(spark, tables_dir, cols, P.is_ingestable(F.col("path")))
 
 
 def match_files(spark: SparkSession, tables_dir: str, glob: str = "gs://inbox-east-3f/in/*") -> DataFrame:
@@ -40,7 +45,7 @@ def match_files(spark: SparkSession, tables_dir: str, glob: str = "gs://inbox-ea
 
 def exclude_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object versions not yet archived: no '/processed/' folder in their path (folder placeholders stay)."""
-    return _keys(spark, tables_dir).where(~P.is_archived(F.col("path")))
+    return _keys(spark, tables_dir, only=~P.is_archived(F.col("path")))
 
 
 def extract_file_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, folder: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists, on any file system that Spark reads."""
+    fs, path, _ = _fs(spark, folder)
+    return fs.exists(path)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers whose folder carries Spark's success mark, ascending."""
     fs, path, jvm = _fs(spark, table_dir)

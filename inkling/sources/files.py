@@ -10,7 +10,6 @@ an anchored regular expression in Spark.
 from __future__ import annotations
 
 import bz2
-import gzip
 import io
 import posixpath
 import zipfile
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkling.functions.paths import glob_regex_text
+from inkling.functions.text import gunzip_or_plain
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
 CONTENT_SCHEMA = "path string, content binary"
@@ -103,7 +103,7 @@ def _unzstd(data: bytes) -> bytes:
 
 # Decompression chosen by file extension, like a reader in automatic mode.
 DECOMPRESSORS = {
-    ".gz": gzip.decompress,
+    ".gz": gunzip_or_plain,
     ".bz2": bz2.decompress,
     ".deflate": zlib.decompress,
     ".zst": _unzstd,

@@ -33,11 +33,8 @@ def ingestable(path):
 
 def text_of(row):
     data = row["content"]
-    if row["path"].endswith(".gz"):
-        try:
-            data = gzip.decompress(data)
-        except Exception:
-            pass
+    if row["path"].endswith(".gz") and data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
     return data.decode("utf-8", "replace")
 
 
