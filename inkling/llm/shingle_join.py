@@ -26,6 +26,8 @@ SHINGLE = 5
 # Documents link when 100 * shared >= SIMILAR * all.
 SIMILAR = 80
 GROUPS = 512
+# The trees keep these counts, sums of neighbouring groups.
+BOX_GROUPS = 128
 # Longer sets also keep finer counts, of four shingles a group or fewer.
 LONG = 4 * GROUPS
 # Shingles known to be frequent come last in the order of rarity. Any such list
@@ -69,6 +71,10 @@ def _point(shingles: np.ndarray) -> bytes:
     return group_counts(shingles).astype("<u2").tobytes()
 
 
+def _box_point(shingles: np.ndarray) -> bytes:
+    return group_counts(shingles, BOX_GROUPS).astype("<u2").tobytes()
+
+
 def _fine_point(shingles: np.ndarray) -> bytes | None:
     if len(shingles) <= LONG:
         return None
@@ -84,8 +90,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(common), pa.int64())])
         sizes = np.r_[np.array([len(s) for s in sets], dtype=np.int64), counts]
         nodes = np.r_[np.array([_node(s) for s in sets], dtype=np.int64), common.view(np.int64)]
-        points, fine = (pa.array([make(s) for s in sets] + [None] * len(common), pa.binary()) for make in (_point, _fine_point))
-        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), points, fine], names=["doc_id", "n", "node", "point", "fine"])
+        counts = [pa.array([make(s) for s in sets] + [None] * len(common), pa.binary()) for make in (_box_point, _point, _fine_point)]
+        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), *counts], names=["doc_id", "n", "node", "box", "point", "fine"])
 
 
 def rarest(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -98,81 +104,90 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.n
     return shingles[np.lexsort((shingles, order))[:size]]
 
 
-class CountTree:
-    """An R-tree over count vectors: each box keeps its largest counts and the range of its totals."""
+class CountTrees:
+    """An R-tree over the count vectors of each group: a box keeps its largest counts and the range of its totals.
+
+    ``groups`` numbers the group of each point from 0. The trees of all groups
+    are built and searched together, as most groups are small.
+    """
 
-    def __init__(self, points: np.ndarray, fan_out: int = 16):
-        totals = points.sum(1)
-        # Neighbours in the tree have like totals, then like counts.
-        self.order = np.lexsort((points.argmax(1), totals))
-        tops, low, high = points[self.order], totals[self.order], totals[self.order]
-        self.levels = [(tops, low, high)]
-        self.fan_out = fan_out
-        while len(tops) > fan_out:
-            starts = np.arange(0, len(tops), fan_out)
+    def __init__(self, points: np.ndarray, groups: np.ndarray, fan_out: int = 16):
+        self.points, self.groups, self.totals = points, groups, points.sum(1, dtype=np.int64)
+        # Neighbours in a tree have like totals, then like counts.
+        self.order = np.lexsort((points.argmax(1), self.totals, groups))
+        tops, low, high, group = points[self.order], self.totals[self.order], self.totals[self.order], groups[self.order]
+        children = np.zeros(len(tops) + 1, dtype=np.int64)
+        self.levels = [(tops, low, high, children)]
+        while len(group) > len(np.unique(group)):
+            place = np.arange(len(group)) - np.searchsorted(group, group)
+            starts = np.flatnonzero(place % fan_out == 0)
+            children = np.r_[starts, len(group)]
             tops, low, high = np.maximum.reduceat(tops, starts), np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
-            self.levels.append((tops, low, high))
+            group = group[starts]
+            self.levels.append((tops, low, high, children))
 
-    def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs (query, point) that the counts allow to be alike, and the most each can share."""
-        totals = points.sum(1)
-        query, box = np.indices((len(points), len(self.levels[-1][0]))).reshape(2, -1)
+    def search(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs (asking point, point of its group) that the counts allow to be alike, and the most each can share."""
+        query, box = asking, self.groups[asking]
         for depth in range(len(self.levels) - 1, -1, -1):
-            tops, low, high = self.levels[depth]
-            total = totals[query]
+            tops, low, high, children = self.levels[depth]
+            total = self.totals[query]
             fits = (100 * high[box] >= SIMILAR * total) & (100 * total >= SIMILAR * low[box])
             query, box = query[fits], box[fits]
-            most = np.concatenate([np.minimum(points[query[i : i + 4096]], tops[box[i : i + 4096]]).sum(1) for i in range(0, len(query), 4096)] or [np.empty(0)])
-            fits = enough(most, totals[query], low[box])
+            blocks = (slice(i, i + 4096) for i in range(0, len(query), 4096))
+            most = [np.minimum(self.points[query[some]], tops[box[some]]).sum(1, dtype=np.int64) for some in blocks]
+            most = np.concatenate([*most, np.empty(0, dtype=np.int64)])
+            fits = enough(most, self.totals[query], low[box])
             query, box, most = query[fits], box[fits], most[fits]
             if depth:
-                size = len(self.levels[depth - 1][0])
-                query = np.repeat(query, self.fan_out)
-                box = (box[:, None] * self.fan_out + np.arange(self.fan_out)).ravel()
-                query, box = query[box < size], box[box < size]
+                first, size = children[box], children[box + 1] - children[box]
+                query = np.repeat(query, size)
+                box = np.arange(len(query)) + np.repeat(first - np.cumsum(size) + size, size)
         return query, self.order[box], most
 
 
-def _apart_in_group(group: pd.DataFrame, nearest: bool) -> pd.DataFrame:
-    """Pairs of different components that may be alike: node ``a``, node ``b`` of component ``part``, and the most they share.
+def _apart_in_groups(rows: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame]:
+    """Pairs of different components that share ``sig`` and may be alike: node ``a``, node ``b`` of component ``part``, and the most they share.
 
     With ``nearest``, only the likeliest ``b`` for a document and component.
     """
-    points = np.frombuffer(b"".join(group["point"]), dtype="<u2").reshape(-1, GROUPS)
-    nodes, parts = group["node"].to_numpy(), group["part"].to_numpy()
-    part = pd.factorize(parts)[0]
-    # Documents of the largest component need not look for others: those look for them.
-    asking = np.flatnonzero(part != np.bincount(part).argmax())
-    tree, found = CountTree(points), []
+    points = np.frombuffer(b"".join(rows["box"]), dtype="<u2").reshape(-1, BOX_GROUPS)
+    nodes, parts, groups = rows["node"].to_numpy(), rows["part"].to_numpy(), pd.factorize(rows["sig"])[0]
+    # Documents of a group's largest component need not look for others: those look for them.
+    sizes = pd.DataFrame({"group": groups, "part": parts}).value_counts(sort=False).rename("n").reset_index()
+    largest = sizes.sort_values(["group", "n"]).drop_duplicates("group", keep="last")["part"].to_numpy()
+    asking = np.flatnonzero(parts != largest[groups])
+    trees = CountTrees(points, groups)
     # The more documents a group has, the fewer are searched at once.
-    step = max(1, PAIRS_AT_ONCE // len(points))
-    for first in range(0, len(asking), step):
-        some = asking[first : first + step]
-        query, point, most = tree.search(points[some])
-        query = some[query]
-        pairs = pd.DataFrame({"query": query, "part": part[point], "point": point, "share": most / (points[query].sum(1) + points[point].sum(1))})
-        pairs = pairs[part[query] != part[point]]
+    step = np.cumsum(np.bincount(groups)[groups[asking]]) // PAIRS_AT_ONCE
+    for some in np.split(asking, np.flatnonzero(np.diff(step)) + 1):
+        query, point, most = trees.search(some)
+        apart = parts[query] != parts[point]
+        query, point, most = query[apart], point[apart], most[apart]
+        pairs = pd.DataFrame({"query": query, "a": nodes[query], "b": nodes[point], "part": parts[point], "share": most / (trees.totals[query] + trees.totals[point])})
         if nearest:
             pairs = pairs.sort_values("share", ascending=False, kind="stable").drop_duplicates(["query", "part"])
-        found.append(pd.DataFrame({"a": nodes[pairs["query"]], "b": nodes[pairs["point"]], "part": parts[pairs["point"]], "share": pairs["share"].to_numpy()}))
-    nothing = pd.DataFrame({"a": nodes[:0], "b": nodes[:0], "part": parts[:0], "share": np.empty(0)})
-    return pd.concat(found, ignore_index=True) if found else nothing
+        yield pairs.drop(columns="query").drop_duplicates(["a", "b"])
 
 
 def _search_groups(nearest: bool):
     """A step over rows in order of ``sig`` that searches each group of documents with that shingle."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        # Rows of the latest group, which may go on in the next batch.
+        waiting: list[pd.DataFrame] = []
         for batch in batches:
-            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = rest["sig"].iloc[-1] if len(rest) else None
-            ready, rest = rest[rest["sig"] != last], rest[rest["sig"] == last]
-            found = [_apart_in_group(group, nearest) for _, group in ready.groupby("sig", sort=False)]
-            if found:
-                yield pd.concat(found, ignore_index=True)
-        if rest is not None and len(rest):
-            yield _apart_in_group(rest, nearest)
+            if not len(batch):
+                continue
+            goes_on = batch["sig"] == batch["sig"].iloc[-1]
+            if not (waiting and goes_on.all() and waiting[0]["sig"].iloc[0] == batch["sig"].iloc[0]):
+                ready = pd.concat([*waiting, batch[~goes_on]], ignore_index=True)
+                waiting = []
+                if len(ready):
+                    yield from _apart_in_groups(ready, nearest)
+            waiting.append(batch[goes_on])
+        if waiting:
+            yield from _apart_in_groups(pd.concat(waiting, ignore_index=True), nearest)
 
     return search
 
@@ -221,7 +236,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     are treated as one document until the end.
     """
     texts = docs.select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("words"))
-    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, point binary, fine binary"), "shingle-sets")
+    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, box binary, point binary, fine binary"), "shingle-sets")
     common = described.where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas()
     frequent = common["node"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
@@ -239,7 +254,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # A passage has several rare shingles, which the same documents share: one of them is enough.
     members = shared.groupBy("sig").agg(F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"))
     shared = store(shared.join(members.groupBy("n", "x", "y").agg(F.min("sig").alias("sig")), "sig", "left_semi"), "shared-shingles")
-    nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("point", "fine")).alias("counts"))
+    nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("box").alias("box"), F.first(F.struct("point", "fine")).alias("counts"))
     nodes = store(nodes.join(shared.select("node").distinct(), "node"), "shingle-points")
 
     of = lambda table, side, column: table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
@@ -275,7 +290,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     for nearest in (True, False):
         parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
         apart = shared.select("sig", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "counts.point"), "node")
+        apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "box"), "node")
         found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long, part long, share double")
         if nearest:
             found = found.groupBy("a", "part").agg(F.max_by("b", "share").alias("b"))

@@ -10,7 +10,7 @@ from inkling.llm.line_spread import remove_shared_lines
 from inkling.llm.perspectives import END, speaker_perspectives
 from inkling.llm.quality import document_quality, fit_quality, isotonic, quality_score
 from inkling.llm.repeated_passages import picked_phrases, remove_repeated_passages
-from inkling.llm.shingle_join import CountTree, enough, group_counts, similar_documents
+from inkling.llm.shingle_join import CountTrees, enough, group_counts, similar_documents
 from inkling.llm.vector_graph import linked_vectors
 
 # All texts here are made up for the tests.
@@ -64,14 +64,17 @@ def test_similar_documents_match_all_pairs(corpus):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
-def test_count_tree_finds_all_that_may_be_alike():
+def test_count_trees_find_all_of_a_group_that_may_be_alike():
     rng = np.random.default_rng(0)
     base = [rng.integers(0, 2**63, 300).astype(np.uint64) << np.uint64(1) for _ in range(30)]
     points = np.stack([group_counts(np.concatenate([b[: 300 - k], b[:k] + np.uint64(12345678901)])) for b in base for k in range(0, 60, 6)])
-    query, point, most = CountTree(points).search(points)
+    groups = np.r_[np.zeros(200, dtype=np.int64), rng.integers(1, 30, len(points) - 200)]
+    groups = np.unique(groups, return_inverse=True)[1]
+    query, point, most = CountTrees(points, groups).search(np.arange(len(points)))
     totals = points.sum(1)
     shared = np.minimum(points[:, None], points[None]).sum(2)
-    assert set(zip(query.tolist(), point.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(enough(shared, totals[:, None], totals[None])))))
+    expected = enough(shared, totals[:, None], totals[None]) & (groups[:, None] == groups[None])
+    assert sorted(zip(query.tolist(), point.tolist())) == list(zip(*(x.tolist() for x in np.nonzero(expected))))
     assert (most == shared[query, point]).all()
 
 
