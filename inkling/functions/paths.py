@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ARCHIVE_FOLDER = "processed"
 ARCHIVE_MARK = "/processed/"
+_WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
 def object_uri(bucket: Column, path: Column, scheme: str = "gs") -> Column:
@@ -67,21 +70,14 @@ def glob_regex(glob: Column) -> Column:
 
 
 def glob_regex_text(glob: str) -> str:
-    """The same translation for a glob given as a Python string."""
-    out = ["(?s)^"]
-    i = 0
-    while i < len(glob):
-        if glob.startswith("**", i):
-            out.append(".*")
-            i += 2
-        elif glob[i] == "*":
-            out.append("[^/]*")
-            i += 1
+    """The same for a glob given as a string, where ``?`` is one character but ``/`` and ``[...]`` one of those listed."""
+    out = []
+    for part in re.findall(r"\*\*|\*|\?|\[[^\]]+\]|.", glob, re.DOTALL):
+        if part in _WILDCARDS:
+            out.append(_WILDCARDS[part])
+        elif len(part) > 1:
+            # Ranges keep their hyphen; all else in the brackets stands for itself.
+            out.append("[" + re.sub(r"([^\w-])", r"\\\1", part[1:-1], flags=re.ASCII) + "]")
         else:
-            j = i
-            while j < len(glob) and glob[j] != "*":
-                j += 1
-            out.append("\\Q" + glob[i:j].replace("\\E", "\\E\\\\E\\Q") + "\\E")
-            i = j
-    out.append("\\z")
-    return "".join(out)
+            out.append(re.sub(r"([^\w])", r"\\\1", part, flags=re.ASCII))
+    return "(?s)^" + "".join(out) + "\\z"

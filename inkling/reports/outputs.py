@@ -7,15 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkling.functions.paths import is_ingestable
+from inkling.functions.paths import glob_regex_text, is_archived, is_ingestable, object_uri
 from inkling.operators import failures as FL
-from inkling.operators.tokens import EMPTY_TEXT_MESSAGE
+from inkling.operators.counts import count_per_element
+from inkling.operators.objects import listed_objects, with_text
+from inkling.operators.tokens import EMPTY_TEXT_MESSAGE, tokenize
 from inkling.reports.landing import PLAN_TIME
 from inkling.reports.words import word_count_all_pending
 from inkling.session import new_work_folder
 from inkling.sinks import files as out
+from inkling.sinks.archive_table import pack_archive
 from inkling.sources.tables import read_listing, read_notices
 
+# Files of the first days of each ten in March and April 2026, in any folder.
+BACKFILL_GLOB = "gs://inbox-east-3f/in/*/2026/0[3-4]/?[0-4]/**"
+
 
 def to_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report lines ``count,name``; names hold only word characters, so nothing needs quoting."""
@@ -30,6 +36,29 @@ def write_csv_report(spark: SparkSession, tables_dir: str, run_time: datetime =
     return out.read_csv_report(spark, location)
 
 
+def sharded_report_files(spark: SparkSession, tables_dir: str, run_time: datetime = PLAN_TIME, shards: int = 8) -> DataFrame:
+    """Write the pending word counts as ``shards`` report files with a manifest, and return the records it leads to."""
+    prefix = f"{new_work_folder(spark, 'sharded-report')}/"
+    reports = out.write_csv_report(word_count_all_pending(spark, tables_dir), prefix, run_time, shards)
+    return out.read_manifest_reports(spark, out.write_manifest(reports, prefix, run_time))
+
+
+def backfill_word_count(spark: SparkSession, tables_dir: str, glob: str = BACKFILL_GLOB, run_time: datetime = PLAN_TIME) -> DataFrame:
+    """Recount the files of a past period, archived ones included, into a new report; no file is moved."""
+    listing = read_listing(spark, tables_dir).select("file_id", "bucket", "path", "content", "_src", "_row")
+    chosen = object_uri(F.col("bucket"), F.col("path")).rlike(glob_regex_text(glob))
+    texts = with_text(listed_objects(listing.where(chosen))).select("text")
+    location = out.write_csv_report(count_per_element(tokenize(texts)), f"{new_work_folder(spark, 'backfill')}/", run_time)
+    return out.read_csv_report(spark, location)
+
+
+def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the archived objects into one table by day and return its rows, contents as digests."""
+    listing = read_listing(spark, tables_dir).select("file_id", "bucket", "path", "content", "_src", "_row")
+    packed = pack_archive(listed_objects(listing.where(is_archived(F.col("path")))), f"{new_work_folder(spark, 'packed-archive')}/objects")
+    return packed.select("file_id", "bucket", "path", "original_path", "archived_day", F.sha2("content", 256).alias("sha256"))
+
+
 def log_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages for notices without a size and for pending files with zero stored bytes."""
     notices = read_notices(spark, tables_dir).where(F.col("size_bytes").isNull()).select(F.lit(FL.COUNT_IS_NULL).alias("message"))

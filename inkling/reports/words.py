@@ -251,6 +251,19 @@ def file_token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("file_id", toks.alias("tokens")).where(F.size("tokens") > 0)
 
 
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair of neighbouring non-empty tokens, with its count and how much more often it occurs than by chance."""
+    toks = file_token_arrays(spark, tables_dir).where(F.size("tokens") > 1)
+    neighbours = F.arrays_zip(
+        F.slice("tokens", F.lit(1), F.size("tokens") - 1).alias("first"), F.slice("tokens", F.lit(2), F.size("tokens") - 1).alias("second")
+    )
+    pairs = objects.materialize(toks.select(F.inline(neighbours)).groupBy("first", "second").agg(F.count("*").alias("count")))
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    firsts, seconds = (pairs.groupBy(side).agg(F.sum("count").alias(f"_{side}")) for side in ("first", "second"))
+    lift = F.col("count").cast("double") * F.lit(float(total)) / (F.col("_first").cast("double") * F.col("_second"))
+    return pairs.join(firsts, "first").join(seconds, "second").select("first", "second", "count", lift.alias("lift"))
+
+
 def cluster_token_arrays(docs: DataFrame, k: int = 8, features: int = 1 << 18, seed: int = 7, top: int = 5) -> DataFrame:
     """Topic clusters of ``(file_id, tokens)`` rows: k-means over their TF-IDF vectors.
 

@@ -73,7 +73,8 @@ def write_csv_report(word_counts: DataFrame, success_prefix: str, run_time: date
     target = report_path(success_prefix, run_time)
     if shards <= 1:
         return _write_one_file(rows, target, write)
-    return _write_sharded(rows.repartition(shards, "name"), target, shards, write)
+    # By a hash of the name: counts come partitioned by name, and Spark would keep those partitions, merged.
+    return _write_sharded(rows.repartition(shards, F.xxhash64("name")), target, shards, write)
 
 
 def _write_sharded(df: DataFrame, target: str, shards: int, write) -> list[str]:
@@ -113,6 +114,29 @@ def read_csv_report(spark: SparkSession, location: str) -> DataFrame:
     return df.select(F.coalesce(F.col("name"), F.lit("")).alias("name"), "count")
 
 
+def write_manifest(reports: list[str], success_prefix: str, run_time: datetime) -> str:
+    """Name the ``reports``, all complete, and their numbers of records in ``<prefix>word-count-<stamp>-manifest.csv``."""
+    spark = SparkSession.active()
+    names = spark.createDataFrame([(name.rsplit("/", 1)[-1],) for name in reports], "file string")
+    records = read_reports(spark, reports).groupBy("file").agg(F.count("*").alias("records"))
+    manifest = names.join(records, "file", "left").na.fill(0).orderBy("file")
+    target = report_path(success_prefix, run_time).removesuffix(".csv") + "-manifest.csv"
+    return _write_one_file(manifest, target, lambda df, folder: df.write.option("header", True).option("maxRecordsPerFile", 0).csv(folder))
+
+
+def read_reports(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """Several report files read back as ``(name, count, file)``."""
+    df = spark.read.schema("count bigint, name string").option("header", True).csv(locations)
+    return df.select(F.coalesce("name", F.lit("")).alias("name"), "count", F.col("_metadata.file_name").alias("file"))
+
+
+def read_manifest_reports(spark: SparkSession, manifest: str) -> DataFrame:
+    """The records of all report files that a manifest names, which stand beside it."""
+    folder = manifest.rpartition("/")[0]
+    names = spark.read.schema("file string, records bigint").option("header", True).csv(manifest).collect()
+    return read_reports(spark, [f"{folder}/{row.file}" for row in names])
+
+
 def write_failure_log(failures: DataFrame, failure_prefix: str, run_time: datetime, message: str = "message") -> str:
     """Write non-blank failure messages, one per line, to ``<prefix>word-count-error-<stamp>``."""
     def write(df, folder):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import bz2
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 
@@ -50,7 +51,7 @@ def filesystem(prefix: str, path: str):
 
 def glob_root(glob: str) -> str:
     """The deepest folder of a glob that holds no wildcard."""
-    head = glob.split("*", 1)[0]
+    head = re.split(r"[*?\[]", glob, maxsplit=1)[0]
     return head if head.endswith("/") else posixpath.dirname(head) + "/"
 
 
