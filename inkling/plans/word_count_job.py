@@ -95,6 +95,7 @@ def run_word_count(
     report, failures = count_files(texts)
     report_path = out.write_csv_report(report, success_prefix, run_time, shards=report_shards)
     log_path = out.write_failure_log(failures, failure_prefix, run_time)
+    out.remove_folder(spark, f"{work}/texts")
 
     plan = archive.plan_archive(selected.select(F.col("path").alias("uri")), stamp_text(run_time))
     archive.apply_moves(plan).write.parquet(f"{work}/moves")

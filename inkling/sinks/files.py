@@ -37,6 +37,12 @@ def _hadoop(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, path, _ = _hadoop(spark, location)
+    fs.delete(path, True)
+
+
 def _write_one_file(df: DataFrame, target: str, write) -> str:
     spark = df.sparkSession
     fs, dest, jvm = _hadoop(spark, target)
