@@ -15,38 +15,49 @@ from pyspark.sql import functions as F
 from inkling.llm.common import read_table, store
 
 MIN_SITES = 5
-# Shorter lines recur by chance.
-MIN_CHARS = 20
+# Shorter lines also recur by chance: they need twice as many sites and texts.
+SURE_CHARS = 20
 # Sketches of 2 ** 9 registers err by about 5%; estimates within a quarter of the threshold are counted exactly.
 SKETCH_BITS = 9
 NEAR = 0.25
 
 
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r"))
+
+
 def line_key(line: Column) -> Column:
-    """What makes two lines equal: their text without outer white space. Null for short lines."""
-    text = F.trim(line, F.lit(" \t\r"))
-    return F.when(F.length(text) >= MIN_CHARS, F.xxhash64(text))
+    """What makes two lines equal: their text without outer white space. Null for blank lines."""
+    text = _trimmed(line)
+    return F.when(text != "", F.xxhash64(text))
+
+
+def sites_needed(line: Column, min_sites: int) -> Column:
+    """On how many sites, and in how many texts, a line must stand to be boilerplate."""
+    return F.when(F.length(_trimmed(line)) < SURE_CHARS, 2 * min_sites).otherwise(min_sites)
 
 
 def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "source") -> DataFrame:
     """``line, first_doc``: keys of lines on at least ``min_sites`` sites and in as many different texts.
 
-    Null sites are not counted.
+    Lines of under ``SURE_CHARS`` characters need twice as many of both. Null
+    sites are not counted.
     """
-    keys = F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key)))
-    lines = docs.select("doc_id", F.col(site_col).cast("string").alias("site"), F.xxhash64("text").alias("version"), keys.alias("line")).where("line is not null")
-    spread = lines.groupBy("line").agg(
+    keys = F.transform(F.split("text", "\n"), lambda line: F.struct(line_key(line).alias("line"), sites_needed(line, min_sites).alias("needed")))
+    lines = docs.select("doc_id", F.col(site_col).cast("string").alias("site"), F.xxhash64("text").alias("version"), F.inline(F.array_distinct(keys))).where("line is not null")
+    spread = lines.groupBy("line", "needed").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.hll_sketch_estimate(F.hll_sketch_agg("version", F.lit(SKETCH_BITS))).alias("versions"),
         F.min("doc_id").alias("first_doc"),
     )
     fewest = F.least("sites", "versions")
-    spread = store(spread.where(fewest >= min_sites * (1 - NEAR)).withColumn("fewest", fewest), "line-spread")
-    near = spread.where(F.col("fewest") <= min_sites * (1 + NEAR)).select("line", "first_doc")
-    seen = lines.join(near, "line")
-    enough = [seen.select("line", "first_doc", c).distinct().groupBy("line", "first_doc").agg(F.count(c).alias(c)) for c in ("site", "version")]
-    exact = enough[0].join(enough[1], ["line", "first_doc"]).where((F.col("site") >= min_sites) & (F.col("version") >= min_sites))
-    return spread.where(F.col("fewest") > min_sites * (1 + NEAR)).select("line", "first_doc").unionByName(exact.select("line", "first_doc"))
+    spread = store(spread.where(fewest >= F.col("needed") * (1 - NEAR)).withColumn("fewest", fewest), "line-spread")
+    clear = F.col("fewest") > F.col("needed") * (1 + NEAR)
+    seen = lines.drop("needed").join(spread.where(~clear).select("line", "needed", "first_doc"), "line")
+    of_line = ["line", "needed", "first_doc"]
+    enough = [seen.select(*of_line, c).distinct().groupBy(*of_line).agg(F.count(c).alias(c)) for c in ("site", "version")]
+    exact = enough[0].join(enough[1], of_line).where((F.col("site") >= F.col("needed")) & (F.col("version") >= F.col("needed")))
+    return spread.where(clear).select("line", "first_doc").unionByName(exact.select("line", "first_doc"))
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, site_col: str = "source") -> DataFrame:

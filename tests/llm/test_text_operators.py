@@ -131,6 +131,13 @@ def test_lines_of_many_sites_go_but_copied_texts_stay(spark):
     assert remove_shared_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_lines_go_when_more_sites_share_them(spark):
+    rows = [(i, f"Own words of page number {i} here\nRead on...\n \nEnd {i % 2}", f"site{i}", 0) for i in range(12)]
+    got = {r.doc_id: r for r in remove_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0].n_removed == 0
+    assert all((got[i].text, got[i].n_removed) == (f"Own words of page number {i} here\n \nEnd {i % 2}", 1) for i in range(1, 12))
+
+
 def test_quality_on_documents_held_out(spark, data_root):
     tables = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
