@@ -118,8 +118,8 @@ def shared_keys(rows: DataFrame, key: str, value: str, *others: str) -> DataFram
             many = firsts != lasts
             if goes_on:
                 many[0] |= several
-            if waiting and (many[0] or not goes_on):
-                if goes_on:
+            if waiting and (many[0] or len(starts) > 1 or not goes_on):
+                if goes_on and many[0]:
                     yield from (out(w, np.full(w.num_rows, first)) for w in waiting)
                 waiting = []
             last_key, first, several = keys[-1], firsts[-1], bool(many[-1])

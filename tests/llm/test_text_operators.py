@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from inkling.llm.common import shared_keys
 from inkling.llm.components import connected_components
 from inkling.llm.contamination import find_leaks
 from inkling.llm.line_spread import remove_shared_lines
@@ -93,6 +94,21 @@ def test_repeated_passages_match_a_plain_search(corpus):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows_at_once", [1, 2, 3, 10_000])
+def test_shared_keys_do_not_depend_on_batches(spark, rows_at_once):
+    rows = [(1, 9), (1, 9), (1, 9), (2, 3), (2, 5), (3, 4), (3, 4), (4, 1), (4, 1), (4, 1), (4, 2), (5, 7)]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_at_once), "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = shared_keys(spark.createDataFrame(rows, "k long, v long"), "k", "v").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, got)) == [(2, 3, 3), (2, 5, 3), (4, 1, 1), (4, 1, 1), (4, 1, 1), (4, 2, 1)]
+
+
 def test_equal_windows_pick_equal_phrases():
     rng = np.random.default_rng(0)
     phrases = rng.integers(0, 50, 500).astype(np.uint64)
