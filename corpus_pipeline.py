@@ -1,9 +1,9 @@
 """Prepare a text corpus for training, from raw documents to packed sequences.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what it keeps, with
-the columns of ``documents``; the last one returns where each document stands
-in the training sequences. ``run`` writes every stage's result to the shared
-checkpoint folder, so a failure costs one stage.
+the columns of ``documents``; the last one returns the token ids of each
+document and where they stand in the training sequences. ``run`` writes every
+stage's result to the shared checkpoint folder, so a failure costs one stage.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkling.llm.common import read_table, store
 from inkling.llm.contamination import find_leaks
 from inkling.llm.line_spread import remove_shared_lines
-from inkling.llm.packing import packed_digest
+from inkling.llm.packing import pack_documents
 from inkling.llm.quality import GOOD, fit_quality, quality_score
 from inkling.llm.shingle_join import similar_documents
 
@@ -45,8 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packed_digest(docs)
+    """Turn every document into token ids and give each piece its place in a training sequence."""
+    return pack_documents(docs)
 
 
 STAGES = [

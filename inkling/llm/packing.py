@@ -7,7 +7,7 @@ Non-negative least squares then finds how often to repeat each pattern so that
 the repeats add up to the histogram; the rounded counts are packed as they
 are, and what remains goes through a best-fit pass over the histogram.
 Documents get their places by rank within their length, which is a join, not a
-search, so packing a large corpus costs one small shuffle.
+search, so packing a large corpus moves its token ids once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,17 +240,16 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = pieces.withColumn("_rank", rank).join(starts, ["length", "_group"]).withColumn("_rank", F.col("_rank") + F.col("_first"))
     names = [c for c in pieces.columns if c != "_group"]
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, nth = batch["length"].to_numpy(np.int64), batch.pop("_rank").to_numpy(np.int64)
+            length, nth = (batch.column(c).to_numpy().astype(np.int64) for c in ("length", "_rank"))
             row = plan[np.searchsorted(keys, length * (1 << 48) + nth, side="right") - 1]
             nth = nth - row[:, 1]
-            batch["sequence_id"] = row[:, 3] + nth // row[:, 2]
-            batch["offset"] = row[:, 4] + nth % row[:, 2] * length
-            yield batch
+            places = [pa.array(row[:, 3] + nth // row[:, 2]), pa.array(row[:, 4] + nth % row[:, 2] * length)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *places], names=[*names, "sequence_id", "offset"])
 
     out = T.StructType([*(pieces.schema[c] for c in names), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.select(*names, "_rank").mapInPandas(place, out)
+    return ranked.select(*names, "_rank").mapInArrow(place, out)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -262,13 +262,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def packed_digest(docs: DataFrame) -> DataFrame:
-    """Places of all pieces of ``docs``, with a checksum in place of their token ids."""
-    pieces = tokenized_pieces(docs, default_tokenizer())
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return place_pieces(pieces)
-
-
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of every document stands in the packed training sequences."""
-    return packed_digest(read_table(spark, tables_dir, "documents"))
+    """Where each piece of every document stands in the packed training sequences, with a checksum of its token ids."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

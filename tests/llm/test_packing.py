@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from inkling.llm.packing import default_tokenizer, pack_documents, packed_documents, plan_sequences, repeat_counts
 
 
@@ -46,6 +47,13 @@ def test_packing_a_corpus(spark, odd):
         assert (len(ids), zlib.crc32(ids.tobytes())) == (r.length, r.ids_crc32)
 
 
+def test_the_last_stage_keeps_the_token_ids(spark, odd):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in pack_sequences(spark, docs, odd).collect()}
+    assert got == {1: tokenizer.encode("one two", add_special_tokens=False).ids + [1], 2: [1]}
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_plans_hold_every_piece_once(seed):
     rng = np.random.default_rng(seed)
