@@ -8,7 +8,7 @@ from inkling.llm.common import shared_keys
 from inkling.llm.components import connected_components
 from inkling.llm.contamination import find_leaks
 from inkling.llm.line_spread import remove_shared_lines
-from inkling.llm.perspectives import END, speaker_perspectives
+from inkling.llm.perspectives import END, render, speaker_perspectives
 from inkling.llm.quality import document_quality, fit_quality, isotonic, quality_score
 from inkling.llm.repeated_passages import picked_phrases, remove_repeated_passages
 from inkling.llm.shingle_join import CountTrees, enough, group_counts, similar_documents
@@ -187,6 +187,21 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert speaker_perspectives(turns.limit(0)).count() == 0
 
 
+def test_parts_join_to_the_whole_dialogue(spark):
+    # Made-up turns: a silent stretch for bob, and many turns that share a number or have none.
+    rows = [(1, 0, "system", "rules"), (1, 1, "bob", "hello")] + [(1, i, "ann", f"turn {i}") for i in range(2, 40)]
+    rows += [(1, 40, "ann" if i % 3 else "bob", f"at once {i:03}") for i in range(90)] + [(1, None, "ann", f"some time {i:03}") for i in range(50)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    in_order = [r[2:] for r in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2], r[3]))]
+    got = speaker_perspectives(turns, part_turns=16).collect()
+    for speaker in ("ann", "bob"):
+        parts = sorted((r for r in got if r.speaker == speaker), key=lambda r: r.part)
+        assert [r.part for r in parts] == list(range(-(-len(rows) // 16))) and max(r.n_turns for r in parts) == 16
+        assert "".join(r.text[r.repeated :] for r in parts) == render(in_order, speaker)[0]
+        assert all(r.text.startswith("<|im_start|>system\nrules<|im_end|>\n") for r in parts)
+        assert [r.text[s.start : s.end] for r in parts for s in r.learn] == [text + END for role, text in in_order if role == speaker]
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))
