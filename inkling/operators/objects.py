@@ -1,11 +1,4 @@
-"""Objects of the listing: one row per object version, and the ones a run ingests.
-
-A listing can return the same object version twice. Removing those repeats
-with ``dropDuplicates`` would shuffle every object's content. Instead only the
-key and the row locator are shuffled to find the surplus copies; when they are
-few (a size checked at run time), they are broadcast and dropped by an
-anti-join right after the scan, so the content never leaves its scan task.
-"""
+"""Objects of the listing: one row per object version, and the ones a run ingests."""
 
 from __future__ import annotations
 
@@ -14,22 +7,9 @@ from pyspark.sql import functions as F
 
 from inkling.functions.paths import is_folder, is_ingestable
 from inkling.functions.text import decoded_text
+from inkling.operators.copies import keep_first_stored
 from inkling.sources.tables import LOCATOR
 
-# Estimated bytes per surplus-copy locator beyond the length of its file name.
-_LOCATOR_ROW_OVERHEAD = 48
-
-
-def _broadcast_limit(spark) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(raw).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
 # Tables above this many rows are joined without a broadcast hint.
 BROADCAST_ROWS = 200_000
 
@@ -44,34 +24,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def keep_one_per(df: DataFrame, key: list[str], row_id: list[str]) -> DataFrame:
-    """Keep one row per ``key``: the one with the smallest ``row_id``.
-
-    Only ``key`` and ``row_id`` are shuffled, to find the surplus rows. When the
-    surplus is small enough to broadcast (checked with a count first), it is
-    removed by a broadcast anti-join next to the scan; otherwise a join keeps
-    the same rows at the cost of a shuffle.
-    """
-    ids = df.select(*key, *row_id)
-    keep = ids.groupBy(*key).agg(F.min(F.struct(*row_id)).alias("_keep")).select(
-        *key, *[F.col("_keep")[c].alias(c) for c in row_id]
-    )
-    surplus = ids.join(keep, [*key, *row_id], "left_anti").select(*row_id).distinct()
-    spark = df.sparkSession
-    limit = _broadcast_limit(spark)
-    max_rows = max(limit // _LOCATOR_ROW_OVERHEAD, 0)
-    # Taking at most max_rows + 1 rows bounds what reaches the driver by the
-    # broadcast limit, exactly like the broadcast itself would.
-    rows = surplus.take(max_rows + 1)
-    if not rows:
-        return df
-    size = sum(_LOCATOR_ROW_OVERHEAD + sum(len(str(v)) for v in r) for r in rows)
-    if len(rows) <= max_rows and size <= limit:
-        small = spark.createDataFrame(rows, surplus.schema)
-        return df.join(F.broadcast(small), row_id, "left_anti")
-    return df.join(keep.select(*row_id), row_id, "left_semi")
-
-
 def distinct_objects(listing: DataFrame, key: str = "file_id") -> DataFrame:
     """One row per ``key``; rows equal in ``key`` are copies of each other.
 
@@ -79,7 +31,7 @@ def distinct_objects(listing: DataFrame, key: str = "file_id") -> DataFrame:
     dropped from the result.
     """
     out_cols = [c for c in listing.columns if c not in LOCATOR]
-    return keep_one_per(listing, [key], list(LOCATOR)).select(*out_cols)
+    return keep_first_stored(listing, [key]).select(*out_cols)
 
 
 def spread(df: DataFrame, scan: DataFrame, key: str = "file_id") -> DataFrame:

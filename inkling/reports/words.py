@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkling.functions import text as tx
+from inkling.functions.paths import is_ingestable
 from inkling.functions.times import utc_date
 from inkling.operators import counts, objects, tokens
+from inkling.operators.copies import keep_first_stored
 from inkling.sources.tables import read_listing
 
 # Columns of the listing that the text reports may carry along.
@@ -213,9 +215,9 @@ def approx_tokens_per_file_quantiles(spark: SparkSession, tables_dir: str) -> Da
 def word_count_unique_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts where byte-identical files (same SHA-256 and length) are one document."""
     listing = read_listing(spark, tables_dir)
-    files = objects.ingestable_files(listing.select("file_id", "path", "content", "_src", "_row"))
-    files = files.withColumn("_digest", F.concat(F.sha2("content", 256), F.lit(":"), F.length("content").cast("string")))
-    unique = objects.keep_one_per(files, ["_digest"], ["file_id"]).drop("_digest")
+    digest = F.concat(F.sha2("content", 256), F.lit(":"), F.length("content").cast("string"))
+    files = listing.where(is_ingestable(F.col("path"))).select("file_id", "path", "content", "_src", "_row", digest.alias("digest"))
+    unique = keep_first_stored(files, ["digest"]).select("file_id", "path", "content")
     texts = objects.with_text(objects.spread(unique, listing)).select("text")
     return counts.count_per_element(tokens.tokenize(texts))
 

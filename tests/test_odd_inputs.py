@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from inkling.functions.paths import archive_destination, glob_regex_text
 from inkling.functions.times import parse_utc_stamp
-from inkling.operators.objects import keep_one_per
 from inkling.reports import landing, words
 from inkling.sinks import files, versioned
 
@@ -59,16 +58,6 @@ def test_sharded_reports_keep_every_row(spark, tmp_path):
     assert len(names) == 4 and files.read_csv_report(spark, f"{tmp_path}/r-*.csv").count() == 100
 
 
-def test_the_same_copy_stays_at_any_broadcast_limit(spark):
-    rows = spark.createDataFrame([("x", i) for i in (5, 3, 4)] + [("y", 9)], "k string, id long")
-    kept = []
-    for limit in ("10m", "-1"):
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-        kept.append(sorted(tuple(r) for r in keep_one_per(rows, ["k"], ["id"]).select("k", "id").collect()))
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert kept == [[("x", 3), ("y", 9)]] * 2
-
-
 def test_versions_count_without_default_success_marks(spark, tmp_path):
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -219,16 +219,3 @@ def test_approximations(spark, case):
 
     for r in words.approx_tokens_per_file_quantiles(spark, d).collect():
         assert exact(r.q - 0.01) <= r.tokens <= exact(r.q + 0.01)
-
-
-def test_copy_removal_without_broadcast(spark, odd):
-    """With broadcasts disabled, repeated listing rows are removed by the keyed fallback."""
-    exp = as_dict(words.word_count_all_pending(spark, odd), ["name"], "count")
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = words.word_count_all_pending(spark, odd)
-        assert "Deduplicate" in df._jdf.queryExecution().analyzed().toString()
-        assert as_dict(df, ["name"], "count") == exp
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
