@@ -69,8 +69,8 @@ def glob_regex(glob: Column) -> Column:
     return F.concat(F.lit("(?s)^"), double, F.lit("\\z"))
 
 
-def glob_regex_text(glob: str) -> str:
-    """The same for a glob given as a string, where ``?`` is one character but ``/`` and ``[...]`` one of those listed."""
+def _glob_pattern(glob: str) -> str:
+    """A glob as a pattern for Java and Python alike, without anchors."""
     out = []
     for part in re.findall(r"\*\*|\*|\?|\[[^\]]+\]|.", glob, re.DOTALL):
         if part in _WILDCARDS:
@@ -80,4 +80,23 @@ def glob_regex_text(glob: str) -> str:
             out.append("[" + re.sub(r"([^\w-])", r"\\\1", part[1:-1], flags=re.ASCII) + "]")
         else:
             out.append(re.sub(r"([^\w])", r"\\\1", part, flags=re.ASCII))
-    return "(?s)^" + "".join(out) + "\\z"
+    return "".join(out)
+
+
+def glob_regex_text(glob: str) -> str:
+    """Like ``glob_regex`` for a glob given as a string, where ``?`` is one character but ``/`` and ``[...]`` one of those listed."""
+    return "(?s)^" + _glob_pattern(glob) + "\\z"
+
+
+def folders_above_matches(glob: str) -> re.Pattern:
+    """Matches, as a whole, the folders (ending in ``/``) below which a file can match ``glob``."""
+    if re.search(r"\[[^\]]*/", glob):
+        return re.compile(".*", re.DOTALL)
+    parts, found = glob.split("/"), []
+    for count, part in enumerate(parts):
+        above = "".join(folder + "/" for folder in parts[:count])
+        found.append(_glob_pattern(above))
+        if "**" in part:
+            found.append(_glob_pattern(above + part.split("**")[0]) + ".*")
+            break
+    return re.compile("|".join(found), re.DOTALL)

@@ -24,13 +24,13 @@ BROADCAST_BYTES = 8 << 20
 SRC, ROW = LOCATOR
 
 
-def surplus_sets(rows: DataFrame, key: list[str]) -> DataFrame:
-    """``file, stretch, numbers``: which rows to drop so that one stays for each ``key``, the first one stored.
+def surplus_sets(rows: DataFrame, key: list[str], latest: str | None = None) -> DataFrame:
+    """``file, stretch, numbers``: which rows to drop so that one stays for each ``key`` (see ``keep_first_stored``).
 
     Rows whose key holds a null are nobody's copies.
     """
-    ids = rows.select(*key, SRC, ROW)
-    place = F.struct(SRC, ROW)
+    ids = rows.select(*key, SRC, ROW, *([latest] if latest else []))
+    place = F.struct(*([-F.col(latest)] if latest else []), SRC, ROW)
     copied = ids.groupBy(*key).agg(F.min(place).alias("_first"), F.count("*").alias("_copies")).where("_copies > 1")
     surplus = ids.join(copied, key).where(place != F.col("_first"))
     return surplus.groupBy(F.col(SRC).alias("file"), F.expr(f"{ROW} div {SET_ROWS}").alias("stretch")).agg(F.collect_set(ROW).alias("numbers"))
@@ -55,13 +55,13 @@ def _file_groups(sets: DataFrame) -> tuple[DataFrame, int]:
         groups = min(files, 2 * groups)
 
 
-def keep_first_stored(rows: DataFrame, key: list[str]) -> DataFrame:
-    """One of the ``rows`` for each ``key``: the one that is stored first.
+def keep_first_stored(rows: DataFrame, key: list[str], latest: str | None = None) -> DataFrame:
+    """One of the ``rows`` for each ``key``: the first one stored, of those with the largest ``latest`` if that column is named.
 
     ``rows`` come from a scan with row locators (see ``read_listing``), which
     stay. Which row stays does not depend on the session's settings.
     """
-    sets = surplus_sets(rows, key)
+    sets = surplus_sets(rows, key, latest)
     few = BROADCAST_BYTES // (8 * SET_ROWS)
     found = sets.take(few + 1)
     if not found:

@@ -34,6 +34,11 @@ def distinct_objects(listing: DataFrame, key: str = "file_id") -> DataFrame:
     return keep_first_stored(listing, [key]).select(*out_cols)
 
 
+def newest_versions(listing: DataFrame) -> DataFrame:
+    """The newest version of each object name, as a bucket holds it; ``listing`` as for ``distinct_objects``."""
+    return keep_first_stored(listing, ["bucket", "path"], latest="file_id").drop(*LOCATOR)
+
+
 def spread(df: DataFrame, scan: DataFrame, key: str = "file_id") -> DataFrame:
     """Hash-spread ``df`` over the cluster when its source ``scan`` gives too few tasks.
 

@@ -14,12 +14,11 @@ from pyspark.sql.types import BooleanType
 from inkling.functions.paths import is_ingestable
 from inkling.functions.text import GZIP_HEADER
 from inkling.operators.asof import asof_lookup
+from inkling.sources.files import UNSUPPORTED
 from inkling.sources.tables import LISTING, read_runs, read_table
 
 NEW_UPLOADS = "new_uploads"
 MOVES = "archive_moves"
-# Packed formats that the job cannot read, by the end of the name.
-UNSUPPORTED = (".snappy", ".lzo", ".lzo_deflate")
 READ_AT_ONCE = 1 << 20
 
 

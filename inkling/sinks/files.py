@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from inkling.functions.times import stamp_text
 from inkling.operators.failures import drop_blank_failures
+from inkling.sources.files import HADOOP_SCHEMES, store_location
 
 REPORT_STEM = "word-count-"
 ERROR_LOG_STEM = "word-count-error-"
@@ -23,12 +24,12 @@ ERROR_LOG_STEM = "word-count-error-"
 
 def report_path(success_prefix: str, run_time: datetime) -> str:
     """Prefixes are joined by plain concatenation: the caller supplies any trailing '/'."""
-    return f"{success_prefix}{REPORT_STEM}{stamp_text(run_time)}.csv"
+    return store_location(f"{success_prefix}{REPORT_STEM}{stamp_text(run_time)}.csv", HADOOP_SCHEMES)
 
 
 def error_log_path(failure_prefix: str, run_time: datetime) -> str:
     """``<prefix>word-count-error-<stamp>``: the error log has no extension."""
-    return f"{failure_prefix}{ERROR_LOG_STEM}{stamp_text(run_time)}"
+    return store_location(f"{failure_prefix}{ERROR_LOG_STEM}{stamp_text(run_time)}", HADOOP_SCHEMES)
 
 
 def _hadoop(spark: SparkSession, location: str):

@@ -28,13 +28,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing, with each row's physical locator (data file, row index).
+def read_listing(spark: SparkSession, tables_dir: str, name: str = LISTING) -> DataFrame:
+    """The listing, or another table of object versions, with each row's physical locator (data file, row index).
 
     The locator costs nothing to read and lets repeated listing rows be told
     apart without moving their content.
     """
-    df = read_table(spark, tables_dir, LISTING)
+    df = read_table(spark, tables_dir, name)
     return df.select("*", F.col("_metadata.file_path").alias(LOCATOR[0]), F.col("_metadata.row_index").alias(LOCATOR[1]))
 
 
