@@ -32,7 +32,8 @@ def error_log_path(failure_prefix: str, run_time: datetime) -> str:
     return store_location(f"{failure_prefix}{ERROR_LOG_STEM}{stamp_text(run_time)}", HADOOP_SCHEMES)
 
 
-def _hadoop(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The file system of a location, its path there, and the JVM."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
@@ -40,18 +41,18 @@ def _hadoop(spark: SparkSession, location: str):
 
 def remove_folder(spark: SparkSession, location: str) -> None:
     """Delete a folder that the caller made in this run."""
-    fs, path, _ = _hadoop(spark, location)
+    fs, path, _ = hadoop_path(spark, location)
     fs.delete(path, True)
 
 
 def _write_one_file(df: DataFrame, target: str, write) -> str:
     spark = df.sparkSession
-    fs, dest, jvm = _hadoop(spark, target)
+    fs, dest, jvm = hadoop_path(spark, target)
     if fs.exists(dest):
         raise FileExistsError(f"output already exists: {target}")
     staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
     write(df.repartition(1), staging)
-    sfs, spath, _ = _hadoop(spark, staging)
+    sfs, spath, _ = hadoop_path(spark, staging)
     parts = [s.getPath() for s in sfs.listStatus(spath) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
@@ -89,16 +90,16 @@ def _write_sharded(df: DataFrame, target: str, shards: int, write) -> list[str]:
     stem = target.removesuffix(".csv")
     names = [f"{stem}-{i:05d}-of-{shards:05d}.csv" for i in range(shards)]
     for name in names:
-        fs, dest, _ = _hadoop(spark, name)
+        fs, dest, _ = hadoop_path(spark, name)
         if fs.exists(dest):
             raise FileExistsError(f"output already exists: {name}")
     staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
     write(df, staging)
-    sfs, spath, jvm = _hadoop(spark, staging)
+    sfs, spath, jvm = hadoop_path(spark, staging)
     parts = sorted((s.getPath() for s in sfs.listStatus(spath) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
     if len(parts) > shards:
         raise RuntimeError(f"{len(parts)} files for {shards} shards in {staging}")
-    fs, dest, _ = _hadoop(spark, names[0])
+    fs, dest, _ = hadoop_path(spark, names[0])
     fs.mkdirs(dest.getParent())
     raw = fs.getRawFileSystem() if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs) else fs
     # Empty partitions write no file; their shards get a header-only file.

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from inkling.functions.text import gunzip_or_plain
-from inkling.plans.cumulative import merge_run_reports, read_totals
+from inkling.plans.cumulative import compact_totals, merge_run_reports, read_totals
 from inkling.reports.landing import extract_file_paths
 
 
@@ -25,6 +25,27 @@ def test_merging_a_run_again_changes_nothing(spark, tmp_path):
     assert {tuple(r) for r in read_totals(spark, folder).collect()} == expected
 
 
+def test_corrected_reports_replace_earlier_ones(spark, tmp_path):
+    folder = str(tmp_path / "totals")
+    march = {day: report(spark, day, day, {"cat": day, f"only {day}": 1}) for day in (1, 2, 3, 10)}
+    merge_run_reports(folder, march[1].unionByName(march[2]).unionByName(march[3]).unionByName(march[10]))
+    totals = {tuple(r) for r in read_totals(spark, folder).collect()}
+    assert totals == {("cat", 16, 1, 10), ("only 1", 1, 1, 1), ("only 2", 1, 2, 2), ("only 3", 1, 3, 3), ("only 10", 1, 10, 10)}
+    compact_totals(spark, folder)
+    assert {tuple(r) for r in read_totals(spark, folder).collect()} == totals
+    # After a compaction, only what was merged since is opened besides the sums.
+    merge_run_reports(folder, report(spark, 11, 11, {"cat": 100}))
+    assert {name.split("/totals/")[1].split("/")[0] for name in read_totals(spark, folder).inputFiles()} == {"run-11-merge-000001", "sums-000001"}
+    assert {tuple(r) for r in read_totals(spark, folder).where("name = 'cat'").collect()} == {("cat", 116, 1, 11)}
+    # A smaller count, a name that goes, and a report that becomes empty.
+    merge_run_reports(folder, report(spark, 1, 1, {"cat": 0}))
+    merge_run_reports(folder, march[10].limit(0), march[10].select("run_id", "started_at").limit(1))
+    corrected = {("cat", 105, 1, 11), ("only 2", 1, 2, 2), ("only 3", 1, 3, 3)}
+    assert {tuple(r) for r in read_totals(spark, folder).collect()} == corrected
+    compact_totals(spark, folder)
+    assert {tuple(r) for r in read_totals(spark, folder).collect()} == corrected
+
+
 def test_plain_bytes_under_a_gzip_name():
     assert gunzip_or_plain(b"plain text") == b"plain text"
     assert gunzip_or_plain(b"") == b""
