@@ -56,6 +56,17 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
+def sliced(batches: Iterator[pa.RecordBatch], name: str, most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces whose array column ``name`` holds at most ``most`` values; a longer row comes alone."""
+    for batch in batches:
+        ends, first = batch.column(name).offsets.to_numpy(), 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
+            # A copy of its own, whose offsets begin at 0.
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([column.slice(first, last - first)]) if last - first < batch.num_rows else column for column in batch.columns], names=batch.schema.names)
+            first = last
+
+
 def list_column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     """The values of an array column of 64-bit integers, end to end, and where each row's values begin."""
     column = batch.column(name)

@@ -73,7 +73,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, site_col: s
     found = store(found.groupBy("doc_id").agg(F.collect_set("line").alias("_cut")), "lines-to-cut")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_cut", line_key(line)), F.lit(False)))
-    joined = docs.join(found, "doc_id", "left").withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
+    # One plan at every size: what is cut grows with the corpus and soon is too much to broadcast.
+    joined = docs.join(found.withColumnRenamed("doc_id", "_doc").hint("merge"), F.col("doc_id") == F.col("_doc"), "left").withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
     columns = [F.coalesce(F.array_join("_kept", "\n"), "text").alias(c) if c == "text" else F.col(c) for c in docs.columns]
     removed = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))
     return joined.select(*columns, removed.cast("long").alias("n_removed"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from inkling.llm.common import list_column, mixed, read_table, sequence_hashes, shared_keys, store, word_hashes
+from inkling.llm.common import list_column, mixed, read_table, sequence_hashes, shared_keys, sliced, store, word_hashes
 from inkling.llm.components import connected_components
 from inkling.operators.objects import broadcast_if_small
 
@@ -67,12 +67,24 @@ def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     return np.bincount((shingles >> shift).astype(np.int64), minlength=groups)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in 16 bits each, or in 32 if one of them needs it."""
+    return counts.astype("<u2" if counts.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _unpacked(points: pd.Series, groups: int) -> np.ndarray:
+    """A row of counts for each point that ``_packed`` made."""
+    if (points.map(len) == 2 * groups).all():
+        return np.frombuffer(b"".join(points), dtype="<u2").reshape(-1, groups)
+    return np.stack([np.frombuffer(point, dtype=f"<u{len(point) // groups}").astype(np.uint32) for point in points])
+
+
 def _point(shingles: np.ndarray) -> bytes:
-    return group_counts(shingles).astype("<u2").tobytes()
+    return _packed(group_counts(shingles))
 
 
 def _box_point(shingles: np.ndarray) -> bytes:
-    return group_counts(shingles, BOX_GROUPS).astype("<u2").tobytes()
+    return _packed(group_counts(shingles, BOX_GROUPS))
 
 
 def _fine_point(shingles: np.ndarray) -> bytes | None:
@@ -82,8 +94,8 @@ def _fine_point(shingles: np.ndarray) -> bytes | None:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and one with a null ``doc_id`` for each shingle that many documents of a batch have."""
-    for batch in batches:
+    """A row for each document, and one that is marked ``frequent`` for each shingle that many documents of a batch have."""
+    for batch in sliced(batches, "words"):
         sets = _sets(batch)
         common, counts = np.unique(np.concatenate([*sets, np.empty(0, dtype=np.uint64)]), return_counts=True)
         common, counts = common[counts >= FREQUENT_IN_BATCH], counts[counts >= FREQUENT_IN_BATCH]
@@ -91,7 +103,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.r_[np.array([len(s) for s in sets], dtype=np.int64), counts]
         nodes = np.r_[np.array([_node(s) for s in sets], dtype=np.int64), common.view(np.int64)]
         counts = [pa.array([make(s) for s in sets] + [None] * len(common), pa.binary()) for make in (_box_point, _point, _fine_point)]
-        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), *counts], names=["doc_id", "n", "node", "box", "point", "fine"])
+        frequent = pa.array(np.arange(len(nodes)) >= len(sets))
+        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), *counts, frequent], names=["doc_id", "n", "node", "box", "point", "fine", "frequent"])
 
 
 def rarest(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -151,7 +164,7 @@ def _apart_in_groups(rows: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame
 
     With ``nearest``, only the likeliest ``b`` for a document and component.
     """
-    points = np.frombuffer(b"".join(rows["box"]), dtype="<u2").reshape(-1, BOX_GROUPS)
+    points = _unpacked(rows["box"], BOX_GROUPS)
     nodes, parts, groups = rows["node"].to_numpy(), rows["part"].to_numpy(), pd.factorize(rows["sig"])[0]
     # Documents of a group's largest component need not look for others: those look for them.
     sizes = pd.DataFrame({"group": groups, "part": parts}).value_counts(sort=False).rename("n").reset_index()
@@ -215,7 +228,7 @@ def _likeness(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
     """The largest part that two sets, given by their counts, can share; 0 if that is not enough."""
     if not len(a):
         return pd.Series([], dtype=float)
-    x, y = (np.frombuffer(b"".join(s["point"]), dtype="<u2").reshape(-1, GROUPS) for s in (a, b))
+    x, y = (_unpacked(s["point"], GROUPS) for s in (a, b))
     most, n, m = np.minimum(x, y).sum(1).astype(np.int64), x.sum(1).astype(np.int64), y.sum(1).astype(np.int64)
     for i in np.flatnonzero(enough(most, n, m) & a["fine"].notna().to_numpy() & b["fine"].notna().to_numpy()):
         most[i] = _most_shared(a["fine"][i], b["fine"][i])
@@ -232,19 +245,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Documents link when their sets of ``SHINGLE``-word shingles are at least
     ``SIMILAR`` percent alike; A-Z are lower-cased first. A text of fewer words
     is one shingle. Null and blank texts have none and link with nothing.
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Equal sets
-    are treated as one document until the end.
+    ``component_id`` is the smallest ``doc_id`` that links lead to; rows without
+    a ``doc_id`` have none. Equal sets are treated as one document until the end.
     """
     texts = docs.select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("words"))
-    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, box binary, point binary, fine binary"), "shingle-sets")
-    common = described.where("doc_id is null").groupBy("node").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas()
+    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, box binary, point binary, fine binary, frequent boolean"), "shingle-sets")
+    common = described.where("frequent").groupBy("node").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas()
     frequent = common["node"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     frequent, rank = frequent[order], common["n"].to_numpy(np.int64)[order]
-    described = described.where("doc_id is not null")
+    described = described.where("not frequent")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "words"):
             signed = {_node(s): rarest(s, frequent, rank) for s in _sets(batch)}
             sizes = [len(s) for s in signed.values()]
             sigs = np.concatenate([*signed.values(), np.empty(0, dtype=np.uint64)]).view(np.int64)
@@ -270,7 +283,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
 
         def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in sliced(batches, "words"):
                 sets = _sets(batch)
                 # Rows that repeat a doc_id may hold other texts: only the node's own counts.
                 own = pa.array([_node(s) == node for s, node in zip(sets, batch.column("node").to_pylist())], pa.bool_())
@@ -301,7 +314,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = described.select("doc_id", "n", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     names = members.where("n > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     named = members.join(names, "part", "left")
-    return named.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return named.select("doc_id", F.col("n").alias("n_shingles"), F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from inkling.llm import vector_graph
 from inkling.llm.common import shared_keys
 from inkling.llm.components import connected_components
 from inkling.llm.contamination import find_leaks
@@ -11,7 +13,7 @@ from inkling.llm.line_spread import remove_shared_lines
 from inkling.llm.perspectives import END, render, speaker_perspectives
 from inkling.llm.quality import document_quality, fit_quality, isotonic, quality_score
 from inkling.llm.repeated_passages import picked_phrases, remove_repeated_passages
-from inkling.llm.shingle_join import CountTrees, enough, group_counts, similar_documents
+from inkling.llm.shingle_join import BOX_GROUPS, CountTrees, _packed, _unpacked, enough, group_counts, similar_documents
 from inkling.llm.vector_graph import linked_vectors
 
 # All texts here are made up for the tests.
@@ -221,3 +223,27 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(200, 230)] + [(7, 7), (3, 230), (230, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: c for i, c in roots(links, {x for p in links for x in p}).items() if i != 7}
+
+
+def test_rows_without_an_id_link_with_nothing(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, text, "s", 0), (None, "", "s", 0), (3, text, "s", 0), (2, text, "s", 0)], DOCS)
+    found = [tuple(row) for row in similar_documents(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, 3, None), (None, 0, None), (3, 3, 2), (2, 3, 2)], key=str)
+
+
+def test_counts_beyond_16_bits():
+    narrow, wide = np.arange(BOX_GROUPS), np.arange(BOX_GROUPS) + 70_000
+    assert (_unpacked(pd.Series([_packed(narrow), _packed(wide)]), BOX_GROUPS) == [narrow, wide]).all()
+
+
+def test_several_shards_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 90)
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((60, 16))[rng.integers(0, 60, 400)] + 0.1 * rng.standard_normal((400, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    component = roots(np.argwhere(near).tolist(), range(400))
+    found = {row.vec_id: row for row in linked_vectors(vectors).collect()}
+    assert all(found[i].n_links == near[i].sum() - 1 and found[i].component_id == component[i] for i in range(400))
