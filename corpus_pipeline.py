@@ -33,9 +33,9 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near copies, and every row without an id."""
+    first = similar_documents(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
