@@ -19,8 +19,9 @@ MASKS = ("1110111", "11100010011", "1011111")
 # Words on each side of a seed that are compared.
 REACH = 32
 SPAN = max(map(len, MASKS))
-# A leak agrees in this many words more than it differs in.
-MIN_SCORE = 10
+# A leak agrees in this many words more than it differs in: about half the words of
+# a short item, between these bounds. Of 15 words with every fourth replaced, 7 remain.
+SHORT_SCORE, MIN_SCORE = 7, 10
 # Seeds sent to every task at once, 8 bytes each; more are looked up in several passes.
 SEEDS_PER_PASS = 1_000_000
 
@@ -65,13 +66,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.
     Words are compared in lower case without punctuation. ``score`` is the
-    largest number of words by which a stretch agrees more than it differs; it
-    is at least ``min_score``, so shorter items are never found. Null and empty
+    largest number of words by which a stretch agrees more than it differs. It
+    is at least ``min_score``, or 7 of 15 words of a shorter item but never less than
+    ``SHORT_SCORE``, so items of under 7 words are never found. Null and empty
     texts share nothing. Documents are read in place: only the places that
     meet a benchmark seed are shuffled.
     """
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes"))
-    items = store(_seeds(items, "item_id").select("item_id", "seed", _around().alias("item_words")).distinct(), "benchmark-seeds")
+    needed = F.least(F.lit(min_score), F.greatest(F.lit(SHORT_SCORE), F.ceil(F.size("hashes") * 7 / 15))).cast("int")
+    items = store(_seeds(items.withColumn("needed", needed), "item_id", "needed").select("item_id", "needed", "seed", _around().alias("item_words")).distinct(), "benchmark-seeds")
     wanted = store(items.select("seed").distinct(), "benchmark-seed-keys")
     passes = -(-wanted.count() // SEEDS_PER_PASS) or 1
     places = _seeds(docs.select("doc_id", _word_hashes(F.col("text")).alias("hashes")), "doc_id")
@@ -80,8 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE
         block = F.broadcast(wanted.where(F.pmod("seed", F.lit(passes)) == number))
         found = places.join(block, "seed", "left_semi").select("doc_id", "seed", _around().alias("doc_words"))
         met = found if met is None else met.unionByName(found)
-    scored = met.join(items, "seed").select("doc_id", "item_id", _agreement(F.col("doc_words"), F.col("item_words")).alias("score"))
-    return scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    scored = met.join(items, "seed").select("doc_id", "item_id", "needed", _agreement(F.col("doc_words"), F.col("item_words")).alias("score"))
+    return scored.where("score >= needed").groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,6 +135,25 @@ def test_leaks_are_found_through_replaced_words(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_short_items_are_found_wherever_words_are_replaced(spark, every):
+    rng = random.Random(every)
+    items = [(i, prose(rng, 15)) for i in range(4)] + [(4, prose(rng, 8)), (5, prose(rng, 60))]
+    rows, expected = [], {(100, 4)}
+    for i, text in items[:4]:
+        for first in range(every):
+            words = text.split()
+            words[first::every] = ["changed"] * len(words[first::every])
+            expected.add((len(rows), i))
+            rows.append((len(rows), f"{prose(rng, 30)} {' '.join(words)} {prose(rng, 30)}"))
+    # Six words of a short item, and eight of a long one, may agree by chance.
+    part = lambda i, n: " ".join(items[i][1].split()[:n])
+    rows += [(100, f"{prose(rng, 9)} {items[4][1]}"), (101, f"{part(0, 6)} {prose(rng, 50)}"), (102, f"{part(5, 8)} {prose(rng, 50)}")]
+    rows += [(200 + i, prose(rng, 300)) for i in range(20)]
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
+
+
 def test_lines_of_many_sites_go_but_copied_texts_stay(spark):
     footer, copied = "All rights reserved by the owner", "A text that was copied everywhere"
     rows = [(i, f"Own words of page number {i} here\n {footer} \r\nshort", f"site{i}", 0) for i in range(8)]
