@@ -10,7 +10,9 @@ single characters. Only a value that is hard to guess is reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import pandas as pd
@@ -99,10 +101,13 @@ def find_secrets(text: str | None, hard: float = HARD_TO_GUESS) -> list[tuple[st
     if "AKIA" in text:
         found += [("access", *m.span(), log10_guesses(m[0])) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span(), log10_guesses(m[0])) for m in HEX_RUN.finditer(text)]
-    known = [(start, end) for _, start, end, _ in found]
+    known = sorted((start, end) for _, start, end, _ in found)
+    starts, reached = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for m in IN_CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(a < end and start < b for a, b in known) and (cost := log10_guesses(m[1])) >= hard:
+        # Of the known spans that begin before this value ends, the one that reaches furthest decides.
+        before = bisect_left(starts, end)
+        if not (before and reached[before - 1] > start) and (cost := log10_guesses(m[1])) >= hard:
             found.append(("guess", start, end, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
