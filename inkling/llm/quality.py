@@ -25,6 +25,8 @@ SEED = 7
 # Tasks that add up normal equations; each sends FEATURES ** 2 numbers to the driver.
 SUMMING_TASKS = 24
 SCORE_BINS = 1024
+# Rows whose kernel features are held at once; a row takes several kilobytes.
+ROWS_AT_ONCE = 1024
 GOOD = 0.7
 
 _CLASSES = np.zeros((256, 8), dtype=np.float64)
@@ -38,7 +40,8 @@ def text_statistics(text: str | None) -> np.ndarray:
     if not len(raw):
         return np.zeros(14)
     words, lines = text.split(), text.split("\n")
-    mix = np.bincount(raw, minlength=256) @ _CLASSES / len(raw)
+    # Counting widens every byte to eight, so a long text is counted in parts.
+    mix = sum(np.bincount(raw[at : at + 65_536], minlength=256) for at in range(0, len(raw), 65_536)) @ _CLASSES / len(raw)
     count = max(len(words), 1)
     shape = (np.log1p(len(raw)) / 4, np.log1p(len(lines)) / 4, len(raw) / count / 8, len(set(words)) / count, len(set(lines)) / len(lines))
     upper = mix[0] / max(mix[0] + mix[1], 1e-9)
@@ -62,8 +65,11 @@ class QualityModel:
         angles = points @ (rng.standard_normal((points.shape[1], FEATURES - 1)) / width) + rng.uniform(0, 2 * np.pi, FEATURES - 1)
         return np.hstack([np.sqrt(2 / FEATURES) * np.cos(angles), np.ones((len(points), 1))])
 
+    def output(self, statistics: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.features(statistics[at : at + ROWS_AT_ONCE]) @ self.weights for at in range(0, len(statistics), ROWS_AT_ONCE)])
+
     def score(self, statistics: np.ndarray) -> np.ndarray:
-        return np.clip(np.interp(self.features(statistics) @ self.weights, self.raw, self.share), 0.0, 1.0)
+        return np.clip(np.interp(self.output(statistics), self.raw, self.share), 0.0, 1.0)
 
 
 def isotonic(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -107,10 +113,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality")
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left, right = np.zeros((FEATURES, FEATURES)), np.zeros(FEATURES)
         for batch in batches:
-            if len(batch):
-                z = model.features(np.stack(batch["x"]))
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at : at + ROWS_AT_ONCE]
+                z = model.features(np.stack(part["x"]))
                 left += z.T @ z
-                right += z.T @ batch["y"].to_numpy()
+                right += z.T @ part["y"].to_numpy()
         yield pd.DataFrame({"left": [left.tobytes()], "right": [right.tobytes()]})
 
     sums = rows.where("not calibrates").select("x", "y").mapInPandas(add_up, "left binary, right binary").collect()
@@ -120,7 +127,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality")
 
     @F.pandas_udf("double")
     def raw_output(x: pd.Series) -> pd.Series:
-        return pd.Series(model.features(np.stack(x)) @ model.weights if len(x) else [], dtype=float)
+        return pd.Series(model.output(np.stack(x)) if len(x) else [], dtype=float)
 
     binned = rows.where("calibrates").select(F.round(raw_output("x") * SCORE_BINS / 2).alias("bin"), "y")
     binned = binned.select(F.greatest(F.lit(-SCORE_BINS), F.least(F.lit(SCORE_BINS), "bin")).alias("bin"), "y")
