@@ -18,7 +18,6 @@ import sys
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -81,9 +80,8 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordIds:
-    """One table for all tasks that a Python worker runs."""
+    """An empty table for one task; kept any longer, it would take memory from what the worker runs next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
