@@ -97,11 +97,13 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return total[:count]
 
 
-def shared_keys(rows: DataFrame, key: str, value: str, *others: str) -> DataFrame:
+def shared_keys(rows: DataFrame, key: str, value: str, *others: str, once: bool = False) -> DataFrame:
     """The ``rows`` whose ``key`` has several values, with ``first``, the smallest of them.
 
     ``key`` and ``value`` are 64-bit integers without nulls. Each partition is
-    read once in order, so a key with very many rows takes no more memory.
+    read once in order. Rows of a key wait in memory while only one value of it
+    is known; with ``once``, equal keys and values are passed on as one row, so
+    that a key with very many rows takes no more memory.
     """
     columns = [key, value, *others]
     rows = rows.select(*columns)
@@ -110,7 +112,7 @@ def shared_keys(rows: DataFrame, key: str, value: str, *others: str) -> DataFram
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows of the latest key for as long as only one value of it is known.
         waiting: list[pa.RecordBatch] = []
-        last_key = first = None
+        last_key = first = latest = None
         several = False
 
         def out(batch: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
@@ -120,6 +122,12 @@ def shared_keys(rows: DataFrame, key: str, value: str, *others: str) -> DataFram
             if not batch.num_rows:
                 continue
             keys, values = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            if once:
+                new = np.r_[(keys[0], values[0]) != latest, (keys[1:] != keys[:-1]) | (values[1:] != values[:-1])]
+                latest = keys[-1], values[-1]
+                if not new.any():
+                    continue
+                batch, keys, values = batch.filter(pa.array(new)), keys[new], values[new]
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             sizes = np.diff(np.r_[starts, len(keys)])
             firsts, lasts = values[starts].copy(), values[starts + sizes - 1]

@@ -1,7 +1,7 @@
 """Group documents whose sets of five-word shingles are at least 80% alike.
 
-Two such sets must share one of their rarest shingles, so only documents that
-do are ever compared. Shingles are also hashed into a few groups; the counts
+Two such sets must share one of their rarest shingles, which the smaller set has
+among its very rarest, so only documents that do are ever compared. Shingles are also hashed into a few groups; the counts
 per group make each document a point, and the smaller counts of two points add
 up to the most that the documents can share. An R-tree over the points finds
 those that can share enough, and only these are compared shingle by shingle.
@@ -35,6 +35,8 @@ LONG = 4 * GROUPS
 FREQUENT = 1 << 17
 FREQUENT_IN_BATCH = 8
 PAIRS_AT_ONCE = 1 << 18
+# Documents of a group that one tree holds; larger groups are dealt into blocks, and every two blocks get a tree.
+BLOCK = 50_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -117,6 +119,15 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.n
     return shingles[np.lexsort((shingles, order))[:size]]
 
 
+def leading(size: int) -> int:
+    """How many of the rarest shingles of a set of ``size`` are enough to meet every alike set that is no smaller.
+
+    Sets of n and m >= n elements are alike only if they share 2n * SIMILAR / (100 + SIMILAR) or more.
+    The rarest shingle that they share is then among these of the smaller set, and among the ``rarest`` of the other.
+    """
+    return size - -(-2 * SIMILAR * size // (100 + SIMILAR)) + 1 if size else 0
+
+
 class CountTrees:
     """An R-tree over the count vectors of each group: a box keeps its largest counts and the range of its totals.
 
@@ -205,6 +216,23 @@ def _search_groups(nearest: bool):
     return search
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The ``rows`` with groups of over ``BLOCK`` documents split, so that any two documents of a group still meet in one.
+
+    Such a group is dealt into blocks by document, and every two blocks form a
+    group of their own, named by a new ``sig``.
+    """
+    large = rows.groupBy("sig").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks")).where("blocks > 1")
+    dealt = rows.join(broadcast_if_small(store(large, "large-groups")), "sig", "left")
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+    meets = F.when(F.col("blocks").isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    # With several blocks, a block also meets itself wherever it meets another.
+    meets = F.when(F.col("blocks") > 1, F.filter(meets, lambda block: block != own)).otherwise(meets)
+    dealt = dealt.select("*", F.explode(meets).alias("other"))
+    sig = F.when(other.isNull(), F.col("sig")).otherwise(F.xxhash64("sig", F.least(own, other), F.greatest(own, other)))
+    return dealt.select(sig.alias("sig"), "part", "node")
+
+
 @F.pandas_udf(BooleanType())
 def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     def test(x: bytes, y: bytes) -> bool:
@@ -258,15 +286,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "words"):
-            signed = {_node(s): rarest(s, frequent, rank) for s in _sets(batch)}
-            sizes = [len(s) for s in signed.values()]
-            sigs = np.concatenate([*signed.values(), np.empty(0, dtype=np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(sigs), pa.array(np.repeat(np.array(list(signed), dtype=np.int64), sizes))], names=["sig", "node"])
-
-    shared = store(shared_keys(texts.mapInArrow(sign, "sig long, node long"), "sig", "node").distinct(), "shared-shingles")
+            signed = {_node(s): (rarest(s, frequent, rank), leading(len(s))) for s in _sets(batch)}
+            sizes = [len(s) for s, _ in signed.values()]
+            sigs = np.concatenate([*(s for s, _ in signed.values()), np.empty(0, dtype=np.uint64)]).view(np.int64)
+            leads = np.concatenate([*(np.arange(len(s)) < first for s, first in signed.values()), np.empty(0, dtype=bool)])
+            yield pa.RecordBatch.from_arrays([pa.array(sigs), pa.array(np.repeat(np.array(list(signed), dtype=np.int64), sizes)), pa.array(leads)], names=["sig", "node", "leads"])
+
+    shared = store(shared_keys(texts.mapInArrow(sign, "sig long, node long, leads boolean"), "sig", "node", "leads", once=True), "shared-shingles")
+    # A shingle that leads no document, like those of a template that all pages fill in differently, brings no alike ones together.
     # A passage has several rare shingles, which the same documents share: one of them is enough.
-    members = shared.groupBy("sig").agg(F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"))
-    shared = store(shared.join(members.groupBy("n", "x", "y").agg(F.min("sig").alias("sig")), "sig", "left_semi"), "shared-shingles")
+    members = shared.groupBy("sig").agg(F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"), F.max("leads").alias("leads")).where("leads")
+    shared = store(shared.drop("leads").join(members.groupBy("n", "x", "y").agg(F.min("sig").alias("sig")), "sig", "left_semi"), "shared-shingles")
     nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("box").alias("box"), F.first(F.struct("point", "fine")).alias("counts"))
     nodes = store(nodes.join(shared.select("node").distinct(), "node"), "shingle-points")
 
@@ -303,7 +333,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     for nearest in (True, False):
         parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
         apart = shared.select("sig", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        apart = shared_keys(apart, "sig", "part", "node").drop("first").join(nodes.select("node", "box"), "node")
+        apart = _in_blocks(store(shared_keys(apart, "sig", "part", "node").drop("first"), "apart")).join(nodes.select("node", "box"), "node")
         found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long, part long, share double")
         if nearest:
             found = found.groupBy("a", "part").agg(F.max_by("b", "share").alias("b"))

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from inkling.llm import vector_graph
+from inkling.llm import shingle_join, vector_graph
 from inkling.llm.common import shared_keys
 from inkling.llm.components import connected_components
 from inkling.llm.contamination import find_leaks
@@ -13,7 +13,7 @@ from inkling.llm.line_spread import remove_shared_lines
 from inkling.llm.perspectives import END, render, speaker_perspectives
 from inkling.llm.quality import document_quality, fit_quality, isotonic, quality_score
 from inkling.llm.repeated_passages import picked_phrases, remove_repeated_passages
-from inkling.llm.shingle_join import BOX_GROUPS, CountTrees, _packed, _unpacked, enough, group_counts, similar_documents
+from inkling.llm.shingle_join import BOX_GROUPS, CountTrees, _packed, _unpacked, enough, group_counts, leading, rarest, similar_documents
 from inkling.llm.vector_graph import linked_vectors
 
 # All texts here are made up for the tests.
@@ -54,7 +54,9 @@ def corpus(spark):
     return rows, spark.createDataFrame(rows, DOCS).repartition(5)
 
 
-def test_similar_documents_match_all_pairs(corpus):
+@pytest.mark.parametrize("block", [shingle_join.BLOCK, 7])
+def test_similar_documents_match_all_pairs(corpus, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     rows, docs = corpus
     sets = {}
     for i, text, *_ in rows:
@@ -67,6 +69,23 @@ def test_similar_documents_match_all_pairs(corpus):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_alike_sets_meet_where_the_smaller_one_leads():
+    rng = np.random.default_rng(4)
+    frequent, rank = np.arange(40, 60, dtype=np.uint64), rng.permutation(20)
+    met = 0
+    for _ in range(20_000):
+        size = int(rng.integers(1, 30))
+        a = rng.choice(60, size, replace=False).astype(np.uint64)
+        b = np.union1d(a[int(rng.integers(0, 1 + size // 5)) :], rng.choice(60, int(rng.integers(0, 1 + size // 4)), replace=False).astype(np.uint64))
+        a, b = sorted((np.sort(a), b), key=len)
+        if enough(len(np.intersect1d(a, b)), len(a), len(b)):
+            met += 1
+            assert len(np.intersect1d(rarest(a, frequent, rank)[: leading(len(a))], rarest(b, frequent, rank)))
+    assert met > 5_000
+    # Pages of one template that differ in two of ten shingles are led by those two alone.
+    assert leading(10) == 2 and leading(1) == 1 and leading(0) == 0
+
+
 def test_count_trees_find_all_of_a_group_that_may_be_alike():
     rng = np.random.default_rng(0)
     base = [rng.integers(0, 2**63, 300).astype(np.uint64) << np.uint64(1) for _ in range(30)]
@@ -96,19 +115,20 @@ def test_repeated_passages_match_a_plain_search(corpus):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("once", [False, True])
 @pytest.mark.parametrize("rows_at_once", [1, 2, 3, 10_000])
-def test_shared_keys_do_not_depend_on_batches(spark, rows_at_once):
+def test_shared_keys_do_not_depend_on_batches(spark, rows_at_once, once):
     rows = [(1, 9), (1, 9), (1, 9), (2, 3), (2, 5), (3, 4), (3, 4), (4, 1), (4, 1), (4, 1), (4, 2), (5, 7)]
     settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_at_once), "spark.sql.shuffle.partitions": "1"}
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        got = shared_keys(spark.createDataFrame(rows, "k long, v long"), "k", "v").collect()
+        got = shared_keys(spark.createDataFrame(rows, "k long, v long"), "k", "v", once=once).collect()
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    assert sorted(map(tuple, got)) == [(2, 3, 3), (2, 5, 3), (4, 1, 1), (4, 1, 1), (4, 1, 1), (4, 2, 1)]
+    assert sorted(map(tuple, got)) == [(2, 3, 3), (2, 5, 3), *[(4, 1, 1)] * (1 if once else 3), (4, 2, 1)]
 
 
 def test_equal_windows_pick_equal_phrases():
