@@ -27,6 +27,7 @@ def parse_args(argv=None):
     p.add_argument("--skip-hidden", action="store_true", help="leave names starting with '_' or '.' alone")
     p.add_argument("--report-shards", type=int, default=1, help="split the report into this many files (default 1)")
     p.add_argument("--hold-back-damaged", action="store_true", help="log files that cannot be unpacked and leave them, instead of failing the run")
+    p.add_argument("--journal", help="folder that keeps intended moves, so that the next run finishes those of a stopped one")
     p.add_argument("--master", help="Spark master for a session started here (default: from spark-submit)")
     return p.parse_args(argv)
 
@@ -36,7 +37,7 @@ def main(argv=None) -> None:
     args = parse_args(argv)
     run_time = datetime.strptime(args.run_time, "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc) if args.run_time else None
     spark = build_session(args.master)
-    result = run_word_count(spark, args.input_glob, args.success_prefix, args.failure_prefix, run_time, include_hidden=not args.skip_hidden, report_shards=args.report_shards, hold_back=args.hold_back_damaged)
+    result = run_word_count(spark, args.input_glob, args.success_prefix, args.failure_prefix, run_time, include_hidden=not args.skip_hidden, report_shards=args.report_shards, hold_back=args.hold_back_damaged, journal=args.journal)
     print(json.dumps({"report": result.report_path, "error_log": result.error_log_path, "files": result.files, "moved": result.moved, "held_back": result.held_back}))
 
 

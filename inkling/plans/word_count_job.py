@@ -8,7 +8,9 @@ therefore sees only files that arrived since.
 
 Unlike a move-as-you-go job, files are archived only after both outputs are
 written, so a failed run never archives uncounted input; a rerun after a
-failure recounts whatever was not archived.
+failure recounts whatever was not archived. With a journal, a run first
+finishes the moves that a stopped one had begun, so files whose counts were
+reported are not counted again.
 
 A file that cannot be unpacked fails the run, or is held back if the caller
 says so: it is named in the error log and stays where it is.
@@ -29,7 +31,7 @@ from inkling.functions.times import stamp_text
 from inkling.operators import failures as FL, objects, tokens
 from inkling.session import new_work_folder
 from inkling.sinks import archive, files as out
-from inkling.sources.files import glob_root, list_files, match_glob, read_bytes
+from inkling.sources.files import HADOOP_SCHEMES, glob_root, list_files, match_glob, read_bytes, store_location
 
 
 @dataclass
@@ -86,17 +88,21 @@ def run_word_count(
     include_hidden: bool = True,
     report_shards: int = 1,
     hold_back: bool = False,
+    journal: str | None = None,
 ) -> RunResult:
     """Run the job once; see the module description for its steps and guarantees.
 
     ``report_shards`` > 1 splits the report into that many files written in
     parallel, for vocabularies too large for one writer. ``hold_back`` lets the
-    run go on when files cannot be unpacked.
+    run go on when files cannot be unpacked. ``journal`` is a folder, shared by
+    the runs over these files, that keeps the moves each of them intends.
     """
     if input_glob is None or success_prefix is None or failure_prefix is None:
         raise ValueError("input glob, success prefix and failure prefix are all required")
     run_time = run_time or datetime.now(timezone.utc)
     work = new_work_folder(spark, "word-count-run")
+    journal = store_location(journal or f"{work}/journal", HADOOP_SCHEMES)
+    archive.finish_moves(spark, journal)
 
     # Freeze the file selection: later steps must agree on it even as files move.
     select_files(spark, input_glob, include_hidden).write.parquet(f"{work}/selected")
@@ -111,8 +117,8 @@ def run_word_count(
     unread = failures.where("stage = 'read'").select(F.col("key").alias("path"))
     counted = selected.join(unread, "path", "left_anti")
     plan = archive.plan_archive(counted.select(F.col("path").alias("uri")), stamp_text(run_time))
-    archive.apply_moves(plan).write.parquet(f"{work}/moves")
-    moves = spark.read.parquet(f"{work}/moves")
+    moves_path = archive.move_with_journal(plan, journal)
+    moves = spark.read.parquet(moves_path)
     summary = moves.groupBy().agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(F.col("status").isin(archive.MOVED, archive.ALREADY_MOVED), F.lit(1))).alias("moved"),
@@ -120,4 +126,4 @@ def run_word_count(
     bad = moves.where(~F.col("status").isin(archive.MOVED, archive.ALREADY_MOVED)).limit(5).collect()
     if bad:
         raise RuntimeError("some files could not be archived: " + ", ".join(f"{r.uri} ({r.status})" for r in bad))
-    return RunResult(report_path, log_path, f"{work}/moves", summary["files"], summary["moved"], unread.count() if hold_back else 0)
+    return RunResult(report_path, log_path, moves_path, summary["files"], summary["moved"], unread.count() if hold_back else 0)

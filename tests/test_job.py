@@ -2,9 +2,11 @@
 
 import gzip
 import os
+import shutil
 import tempfile
 from datetime import datetime, timezone
 
+import pyarrow.fs as pafs
 import pytest
 
 from inkling.plans.word_count_job import run_word_count
@@ -185,3 +187,68 @@ def test_sharded_report(spark):
     few = out.write_csv_report(counts.limit(1), f"{root}/few/", T1, shards=3)
     assert all(lines(p)[0] == "count,name" for p in few) and sum(len(lines(p)) - 1 for p in few) == 1
     assert sorted(os.listdir(f"{root}/few")) == sorted(os.path.basename(p) for p in few)
+
+
+class CopyingStore:
+    """A stand-in for an object store: it moves by copying, then deleting, and is stopped in between as often as told."""
+
+    def __init__(self, stops):
+        self.files, self.stops = pafs.LocalFileSystem(), stops
+
+    def __getattr__(self, name):
+        return getattr(self.files, name)
+
+    def move(self, src, dst):
+        self.files.copy_file(src, dst)
+        if self.stops:
+            self.stops -= 1
+            raise ConnectionError("stopped between copy and delete")
+        self.files.delete_file(src)
+
+
+def test_a_move_stopped_between_copy_and_delete_is_finished(tmp_path, monkeypatch):
+    store = CopyingStore(stops=1)
+    monkeypatch.setattr(archive, "filesystem", lambda prefix, path: store)
+    src, dst = f"{tmp_path}/a.gz", f"{tmp_path}/processed/a.gz"
+    write(src, gzip.compress(b"made up"))
+    with pytest.raises(ConnectionError):
+        archive.move_one(f"s3://{src}", f"s3://{dst}")
+    assert os.path.exists(src) and os.path.exists(dst)
+    assert [archive.move_one(f"s3://{src}", f"s3://{dst}") for _ in range(2)] == [archive.MOVED, archive.ALREADY_MOVED]
+    assert not os.path.exists(src) and gzip.open(dst).read() == b"made up"
+    # Another file of the same size under the old name is not taken for the copy.
+    write(src, open(dst, "rb").read()[::-1])
+    assert archive.move_one(f"s3://{src}", f"s3://{dst}") == archive.CONFLICT and os.path.exists(src)
+
+
+def test_a_local_move_stopped_after_its_link_is_finished(tmp_path):
+    src, dst = f"{tmp_path}/a.txt", f"{tmp_path}/b.txt"
+    write(src, "x")
+    os.link(src, dst)
+    assert archive.move_one(src, dst) == archive.MOVED and not os.path.exists(src)
+    write(src, "x")
+    assert archive.move_one(src, dst) == archive.CONFLICT and os.path.exists(src)
+
+
+def test_next_run_finishes_the_moves_of_a_stopped_one(spark, landing, monkeypatch):
+    job = lambda time: run_word_count(spark, f"{landing}/in/*", f"{landing}/out/", f"{landing}/err/", time, journal=f"{landing}/journal")
+    with monkeypatch.context() as stopped:
+        def stop(plan):
+            raise ConnectionError("stopped before the first move")
+
+        stopped.setattr(archive, "apply_moves", stop)
+        with pytest.raises(ConnectionError):
+            job(T1)
+    # One file had moved, one had only been copied, and one was replaced by a new upload since.
+    os.makedirs(f"{landing}/in/processed", exist_ok=True)
+    os.rename(f"{landing}/in/a.txt", f"{landing}/in/processed/a-processed-20250102030405.txt")
+    os.link(f"{landing}/in/b.v2.txt", f"{landing}/in/processed/b.v2-processed-20250102030405.txt")
+    shutil.copy(f"{landing}/in/blank.txt", f"{landing}/in/processed/blank-processed-20250102030405.txt")
+    write(f"{landing}/in/blank.txt", "new words")
+    write(f"{landing}/in/later.txt", "later")
+    second = job(T2)
+    assert report(spark, second.report_path) == {"new": 1, "words": 1, "later": 1} and second.moved == 2
+    names = sorted(os.listdir(f"{landing}/in/processed"))
+    assert [n for n in names if n.startswith(("a-", "b.v2-", "c.txt-", "empty-"))] == [
+        "a-processed-20250102030405.txt", "b.v2-processed-20250102030405.txt", "c.txt-processed-20250102030405.gz", "empty-processed-20250102030405.txt"]
+    assert len(names) == 8 and archive.finish_moves(spark, f"{landing}/journal") == []
