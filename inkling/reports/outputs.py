@@ -16,7 +16,7 @@ from inkling.reports.landing import PLAN_TIME
 from inkling.reports.words import word_count_all_pending
 from inkling.session import new_work_folder
 from inkling.sinks import files as out
-from inkling.sinks.archive_table import pack_archive
+from inkling.sinks.archive_table import pack_archive, read_packed
 from inkling.sources.tables import read_listing, read_notices
 
 # Files of the first days of each ten in March and April 2026, in any folder.
@@ -52,10 +52,17 @@ def backfill_word_count(spark: SparkSession, tables_dir: str, glob: str = BACKFI
     return out.read_csv_report(spark, location)
 
 
-def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack the archived objects into one table by day and return its rows, contents as digests."""
+def compact_archive(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Pack the archived objects into one table by day and return its rows, contents as digests.
+
+    ``table`` is a folder to keep from call to call: only objects that it does
+    not hold yet are added. Without it, a new table is made.
+    """
+    table = table or f"{new_work_folder(spark, 'packed-archive')}/objects"
+    files, folder, _ = out.hadoop_path(spark, table)
+    stored = read_packed(spark, table) if files.exists(folder) else None
     listing = read_listing(spark, tables_dir).select("file_id", "bucket", "path", "content", "_src", "_row")
-    packed = pack_archive(listed_objects(listing.where(is_archived(F.col("path")))), f"{new_work_folder(spark, 'packed-archive')}/objects")
+    packed = pack_archive(listed_objects(listing.where(is_archived(F.col("path")))), table, stored)
     return packed.select("file_id", "bucket", "path", "original_path", "archived_day", F.sha2("content", 256).alias("sha256"))
 
 

@@ -1,25 +1,32 @@
 """Single-file outputs: the timestamped CSV report and the plain-text error log.
 
-Spark writes a folder of part files. Each output here is written by one task
-into a new staging folder beside the target and then renamed to its final
-name, which must not exist yet. A report with no rows is still written (a
-header-only CSV, a zero-byte log).
+Spark writes a folder of part files. Each output here goes into a new staging
+folder beside the target and is then renamed to its final name, which must not
+exist yet. All tasks format the lines of a report; one task then joins their
+files byte by byte. A report with no rows is still written (a header-only CSV,
+a zero-byte log).
 """
 
 from __future__ import annotations
 
+import shutil
 import uuid
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkling.functions.times import stamp_text
 from inkling.operators.failures import drop_blank_failures
-from inkling.sources.files import HADOOP_SCHEMES, store_location
+from inkling.sources.files import HADOOP_SCHEMES, open_store, store_location
 
 REPORT_STEM = "word-count-"
 ERROR_LOG_STEM = "word-count-error-"
+HEADER = b"count,name\n"
+COPIED_AT_ONCE = 8 << 20
 
 
 def report_path(success_prefix: str, run_time: datetime) -> str:
@@ -45,6 +52,44 @@ def remove_folder(spark: SparkSession, location: str) -> None:
     fs.delete(path, True)
 
 
+def _join_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Write the header and the bytes of all named files, in order, to a new file beside them; gives its name."""
+    name = store = None
+    for batch in batches:
+        for part in batch["part"]:
+            if store is None:
+                name = f"{part.rpartition('/')[0]}/joined-{uuid.uuid4().hex}"
+                files, path = open_store(name)
+                store = files.open_output_stream(path, compression=None)
+                store.write(HEADER)
+            files, path = open_store(part)
+            with files.open_input_stream(path, compression=None) as lines:
+                shutil.copyfileobj(lines, store, COPIED_AT_ONCE)
+    if store is not None:
+        store.close()
+        yield pd.DataFrame({"joined": [name]})
+
+
+def _write_joined_report(rows: DataFrame, target: str, write) -> str:
+    """One report file whose lines were formatted by all tasks of ``rows``."""
+    spark = rows.sparkSession
+    fs, dest, jvm = hadoop_path(spark, target)
+    if fs.exists(dest):
+        raise FileExistsError(f"output already exists: {target}")
+    staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
+    write(rows, staging)
+    _, folder, _ = hadoop_path(spark, staging)
+    parts = sorted(s.getPath().toString() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    named = spark.createDataFrame([(part,) for part in parts], "part string")
+    joined = named.repartition(1).sortWithinPartitions("part").mapInPandas(_join_files, "joined string").first()["joined"]
+    fs.mkdirs(dest.getParent())
+    raw = fs.getRawFileSystem() if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs) else fs
+    if not raw.rename(jvm.org.apache.hadoop.fs.Path(joined), dest):
+        raise RuntimeError(f"could not move the output to {target}")
+    fs.delete(folder, True)
+    return target
+
+
 def _write_one_file(df: DataFrame, target: str, write) -> str:
     spark = df.sparkSession
     fs, dest, jvm = hadoop_path(spark, target)
@@ -73,14 +118,14 @@ def write_csv_report(word_counts: DataFrame, success_prefix: str, run_time: date
     many files ``<prefix>word-count-<stamp>-<i>-of-<n>.csv``, each with the
     header, written by as many tasks; the list of their names is returned.
     """
-    def write(df, folder):
+    def write(df, folder, header=True):
         # One file for each task, whatever the session allows: a shard is one file.
-        df.write.option("header", True).option("emptyValue", "").option("maxRecordsPerFile", 0).csv(folder)
+        df.write.option("header", header).option("emptyValue", "").option("maxRecordsPerFile", 0).csv(folder)
 
     rows = word_counts.select("count", "name")
     target = report_path(success_prefix, run_time)
     if shards <= 1:
-        return _write_one_file(rows, target, write)
+        return _write_joined_report(rows, target, lambda df, folder: write(df, folder, header=False))
     # By a hash of the name: counts come partitioned by name, and Spark would keep those partitions, merged.
     return _write_sharded(rows.repartition(shards, F.xxhash64("name")), target, shards, write)
 
@@ -110,7 +155,7 @@ def _write_sharded(df: DataFrame, target: str, shards: int, write) -> list[str]:
                 raise RuntimeError(f"could not move the output to {name}")
         else:
             stream = raw.create(out, False)
-            stream.write(bytearray(b"count,name\n"))
+            stream.write(bytearray(HEADER))
             stream.close()
     sfs.delete(spath, True)
     return names

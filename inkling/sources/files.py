@@ -63,6 +63,12 @@ def filesystem(prefix: str, path: str):
     return fs
 
 
+def open_store(location: str):
+    """The pyarrow file system of a location and its path there."""
+    prefix, path = split_location(location)
+    return pafs.FileSystem.from_uri(store_location(location, ARROW_SCHEMES)) if prefix else (pafs.LocalFileSystem(), path)
+
+
 def glob_root(glob: str) -> str:
     """The deepest folder of a glob that holds no wildcard."""
     head = re.split(r"[*?\[]", glob, maxsplit=1)[0]

@@ -252,3 +252,13 @@ def test_next_run_finishes_the_moves_of_a_stopped_one(spark, landing, monkeypatc
     assert [n for n in names if n.startswith(("a-", "b.v2-", "c.txt-", "empty-"))] == [
         "a-processed-20250102030405.txt", "b.v2-processed-20250102030405.txt", "c.txt-processed-20250102030405.gz", "empty-processed-20250102030405.txt"]
     assert len(names) == 8 and archive.finish_moves(spark, f"{landing}/journal") == []
+
+
+def test_report_lines_of_many_tasks_make_one_file(spark, tmp_path):
+    rows = [(f"n{i}", i) for i in range(500)] + [("", 7)]
+    counts = spark.createDataFrame(rows, "name string, count long").repartition(9)
+    path = out.write_csv_report(counts, f"{tmp_path}/a b/", T1)
+    assert sorted(lines(path)) == sorted(["count,name", *(f"{n},{name}" for name, n in rows)]) and lines(path)[0] == "count,name"
+    assert os.listdir(f"{tmp_path}/a b") == ["word-count-20250102030405.csv"]
+    with pytest.raises(FileExistsError):
+        out.write_csv_report(counts, f"{tmp_path}/a b/", T1)

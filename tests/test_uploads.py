@@ -103,7 +103,7 @@ def test_backfill_counts_archived_files_too(spark, tables):
     assert {r["name"]: r["count"] for r in outputs.backfill_word_count(spark, tables).collect()} == counts(map(text_of, files))
 
 
-def test_packed_archive(spark, tables):
+def test_packed_archive(spark, tables, tmp_path):
     expected = {}
     for r in distinct_by(load(tables, "inbox_files"), "file_id"):
         if "/processed/" in r["path"] and not r["path"].endswith("/"):
@@ -116,8 +116,9 @@ def test_packed_archive(spark, tables):
                     pass
             original = name and name[1] + name[2] + (name[4] or "")
             expected[r["file_id"]] = (r["bucket"], r["path"], original, day, hashlib.sha256(r["content"]).hexdigest())
-    got = outputs.compact_archive(spark, tables).collect()
-    assert len(got) == len(expected) and {r[0]: tuple(r[1:]) for r in got} == expected
+    for _ in range(2):  # the second call finds every object in the table
+        got = outputs.compact_archive(spark, tables, f"{tmp_path}/archive").collect()
+        assert len(got) == len(expected) and {r[0]: tuple(r[1:]) for r in got} == expected
 
 
 def test_packing_again_adds_only_new_objects(spark, tmp_path):
