@@ -9,6 +9,7 @@ neighbouring words and the empty string is a valid, counted token.
 from __future__ import annotations
 
 import gzip
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -103,6 +104,15 @@ def strip_non_word(piece: Column) -> Column:
     return F.regexp_replace(piece, NON_WORD_PATTERN, "")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often it is used.
+
+    A column that is only named in between may be computed again at every use,
+    even for every element of an array.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def has_broad_text(message: Column) -> Column:
     """True when a message has a character that is not broad white space."""
     return F.coalesce(message.rlike(NOT_BROAD_BLANK_PATTERN), F.lit(False))

@@ -8,7 +8,7 @@ so a caller can carry ``file_id``, ``source`` or a date through to its counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkling.functions import text as tx
@@ -73,6 +73,37 @@ def tokenize(df: DataFrame, text: str = "text", token: str = "token", with_posit
     return strip_non_word(remove_stop_words(pieces), token=token)
 
 
+def token_array(text: Column) -> Column:
+    """The tokens of a text in order, as one array; null for a blank text."""
+    pieces = F.when(tx.has_text(text), tx.split_pieces(text))
+    return F.transform(F.filter(pieces, lambda p: ~tx.is_stop_piece(p)), tx.strip_non_word)
+
+
+def count_within_texts(df: DataFrame, text: str = "text", name: str = "name", count: str = "count", words: str = "words") -> DataFrame:
+    """One row per text and distinct token: its occurrences there, and how many non-empty tokens the text has.
+
+    The text column is replaced. Every text is counted inside its own row, so
+    nothing is shuffled and a task needs memory for one text at a time.
+    """
+    cols = [c for c in df.columns if c != text]
+
+    def tally(toks: Column) -> Column:
+        # Equal tokens stand together in a sorted array, so each count is the distance between two starts.
+        at = F.sequence(F.lit(0), F.size(toks) - 1)
+        starts = F.filter(at, lambda i: (i == 0) | (F.get(toks, i) != F.get(toks, i - 1)))
+        total = F.size(F.filter(toks, lambda t: t != "")).cast("long")
+        return tx.computed_once(F.struct(starts.alias("at"), total.alias("total")), lambda found: F.transform(
+            found["at"],
+            lambda i, n: F.struct(
+                found["total"].alias(words), F.get(toks, i).alias(name), (F.coalesce(F.get(found["at"], n + 1), F.size(toks)) - i).cast("long").alias(count)
+            ),
+        ))
+
+    # An array without tokens would give a descending sequence.
+    tallies = tx.computed_once(F.sort_array(token_array(F.col(text))), lambda toks: F.when(F.size(toks) > 0, tally(toks)))
+    return df.select(*cols, F.inline(tallies))
+
+
 def stop_piece_counts(df: DataFrame, text: str = "text", stop_words=tx.STOP_WORDS) -> DataFrame:
     """How many raw pieces each stop word removed (all listed words, 0 when unused)."""
     pieces = split_pieces_only(df.select(text), text)

@@ -66,8 +66,7 @@ def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Files without tokens, blank or of stop words only, give zeros.
     """
-    pieces = F.when(tx.has_text(F.col("text")), tx.split_pieces(F.col("text")))
-    toks = F.transform(F.filter(pieces, lambda p: ~tx.is_stop_piece(p)), tx.strip_non_word)
+    toks = tokens.token_array(F.col("text"))
     files = pending_texts(spark, tables_dir, ("file_id",)).select("file_id", F.coalesce(toks, F.array().cast("array<string>")).alias("t"))
     return files.select(
         "file_id",
@@ -255,13 +254,18 @@ def file_token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair of neighbouring non-empty tokens, with its count and how much more often it occurs than by chance."""
-    toks = file_token_arrays(spark, tables_dir).where(F.size("tokens") > 1)
-    neighbours = F.arrays_zip(
-        F.slice("tokens", F.lit(1), F.size("tokens") - 1).alias("first"), F.slice("tokens", F.lit(2), F.size("tokens") - 1).alias("second")
-    )
-    pairs = objects.materialize(toks.select(F.inline(neighbours)).groupBy("first", "second").agg(F.count("*").alias("count")))
+    def neighbours(toks):
+        pairs = F.greatest(F.size(toks) - 1, F.lit(0))
+        return F.arrays_zip(F.slice(toks, F.lit(1), pairs).alias("first"), F.slice(toks, F.lit(2), pairs).alias("second"))
+
+    toks = F.filter(tokens.token_array(F.col("text")), lambda t: t != "")
+    found = pending_texts(spark, tables_dir).select(F.inline(tx.computed_once(toks, neighbours)).alias("first", "second"))
+    # Hardly any pair is frequent, so the pairs are dealt to enough tasks before they are counted.
+    dealt = found.repartition(objects.tasks_for(read_listing(spark, tables_dir)), "first", "second")
+    pairs = objects.materialize(dealt.groupBy("first", "second").agg(F.count("*").alias("count")))
     total = pairs.agg(F.sum("count")).first()[0] or 0
-    firsts, seconds = (pairs.groupBy(side).agg(F.sum("count").alias(f"_{side}")) for side in ("first", "second"))
+    # The vocabulary stays spread over the tasks: collecting it for a broadcast would take the driver's memory.
+    firsts, seconds = (pairs.groupBy(side).agg(F.sum("count").alias(f"_{side}")).hint("shuffle_hash") for side in ("first", "second"))
     lift = F.col("count").cast("double") * F.lit(float(total)) / (F.col("_first").cast("double") * F.col("_second"))
     return pairs.join(firsts, "first").join(seconds, "second").select("first", "second", "count", lift.alias("lift"))
 
