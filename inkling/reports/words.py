@@ -21,19 +21,12 @@ from inkling.sources.tables import read_listing
 _META = ("file_id", "bucket", "path", "source", "modified_at", "size_bytes")
 
 
-def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file_id",), by_file: bool = False) -> DataFrame:
-    """``(keep..., text)`` for every ingestable file, blank ones included.
-
-    With ``by_file`` the decoded texts are hash-partitioned by ``file_id``, so
-    every later per-file aggregation or window runs without another shuffle.
-    Moving the text once is cheaper than moving per-file token counts twice.
-    """
+def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """``(keep..., text)`` for every ingestable file, blank ones included."""
     listing = read_listing(spark, tables_dir)
     cols = sorted(set(keep) | {"file_id", "path", "content"})
     files = objects.ingestable_files(listing.select(*cols, "_src", "_row"))
     files = objects.spread(files, listing)
-    if by_file:
-        return objects.with_text(files).repartition("file_id").select(*keep, "text")
     return objects.with_text(files).select(*keep, "text")
 
 
@@ -56,9 +49,8 @@ def count_per_element(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of each token within each file (texts are partitioned by file first)."""
-    texts = pending_texts(spark, tables_dir, ("file_id",), by_file=True)
-    return counts.count_per_element(tokens.tokenize(texts), by=("file_id",))
+    """Occurrences of each token within each file."""
+    return tokens.count_within_texts(pending_texts(spark, tables_dir)).select("file_id", "name", "count")
 
 
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,7 @@ def test_path_reports_do_not_read_content(spark, data_root):
 
 def test_per_file_windows_need_no_extra_shuffle(spark, split_tables):
     plan = plan_of(words.word_count_per_file(spark, split_tables))
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 1 and "file_id" in exchanges[0]
+    assert "Exchange hashpartitioning" not in plan and "HashAggregate" not in plan
 
 
 def test_word_pairs_never_broadcast_the_vocabulary(spark, split_tables):
