@@ -99,16 +99,17 @@ def top_words_per_source(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def tfidf_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per file, the ``k`` tokens with the highest tf * ln(N / df); the empty token is ignored."""
-    per_file = word_count_per_file(spark, tables_dir).where(F.col("name") != "")
-    per_file = objects.materialize(per_file.withColumn("file_tokens", F.sum("count").over(Window.partitionBy("file_id"))))
+    per_file = objects.materialize(tokens.count_within_texts(pending_texts(spark, tables_dir)).where(F.col("name") != ""))
     df = counts.document_frequency(per_file)
     n_files = per_file.select(F.count_distinct("file_id")).scalar()
-    scored = per_file.join(df, "name").select(
+    # The vocabulary is never sent whole to every task, and the per-file rows pass by without being sorted.
+    scored = per_file.join(df.hint("shuffle_hash"), "name").select(
         "file_id",
         "name",
-        ((F.col("count") / F.col("file_tokens")) * F.log(n_files / F.col("files"))).alias("score"),
+        ((F.col("count") / F.col("words")) * F.log(n_files / F.col("files"))).alias("score"),
     )
     w = Window.partitionBy("file_id").orderBy(F.col("score").desc(), F.col("name").asc())
+    scored = scored.repartition(objects.tasks_for(read_listing(spark, tables_dir)), "file_id")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("file_id", F.col("rank").cast("int").alias("rank"), "name", F.col("score").cast("double").alias("score"))
 

@@ -58,3 +58,8 @@ def test_per_file_windows_need_no_extra_shuffle(spark, split_tables):
 def test_word_pairs_never_broadcast_the_vocabulary(spark, split_tables):
     plan = plan_of(words.word_pairs(spark, split_tables))
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_keywords_never_broadcast_the_vocabulary(spark, split_tables):
+    plan = plan_of(words.tfidf_keywords(spark, split_tables))
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
