@@ -63,3 +63,9 @@ def test_word_pairs_never_broadcast_the_vocabulary(spark, split_tables):
 def test_keywords_never_broadcast_the_vocabulary(spark, split_tables):
     plan = plan_of(words.tfidf_keywords(spark, split_tables))
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_document_frequency_shuffles_only_names(spark, split_tables):
+    plan = plan_of(words.document_frequency(spark, split_tables))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(name" in exchanges[0]
