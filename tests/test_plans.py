@@ -69,3 +69,20 @@ def test_document_frequency_shuffles_only_names(spark, split_tables):
     plan = plan_of(words.document_frequency(spark, split_tables))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1 and "hashpartitioning(name" in exchanges[0]
+
+
+def materialized_plans(monkeypatch, report, spark, tables):
+    plans, materialize = [], words.objects.materialize
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(words.objects, "materialize", recorded)
+    report(spark, tables)
+    return plans
+
+
+def test_stop_word_candidates_count_files_without_a_shuffle(spark, split_tables, monkeypatch):
+    (plan,) = materialized_plans(monkeypatch, words.stop_word_candidates, spark, split_tables)
+    assert "Exchange hashpartitioning" not in plan
