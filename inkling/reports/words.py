@@ -239,10 +239,9 @@ def file_token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     token rows back into files.
     """
     texts = pending_texts(spark, tables_dir, ("file_id",))
-    pieces = F.when(tx.has_text(F.col("text")), tx.split_pieces(F.col("text")))
-    kept = F.filter(pieces, lambda p: ~tx.is_stop_piece(p))
-    toks = F.filter(F.transform(kept, tx.strip_non_word), lambda t: t != "")
-    return texts.select("file_id", toks.alias("tokens")).where(F.size("tokens") > 0)
+    toks = F.filter(tokens.token_array(F.col("text")), lambda t: t != "")
+    # Files without tokens go inside the generator: a filter of its own would tokenize every text twice.
+    return texts.select("file_id", F.explode(F.filter(F.array(toks), lambda t: F.size(t) > 0)).alias("tokens"))
 
 
 def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,6 +282,8 @@ def cluster_token_arrays(docs: DataFrame, k: int = 8, features: int = 1 << 18, s
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20),
         ]
     )
+    # Fitting and assigning read the tokens many times, so the texts are tokenized once.
+    docs = objects.materialize(docs)
     assigned = stages.fit(docs).transform(docs).select("file_id", F.col("cluster").cast("int").alias("cluster"), "tokens")
     terms = counts.count_per_element(assigned.select("cluster", F.explode("tokens").alias("token")), by=("cluster",))
     ranked = counts.rank_by_count(terms, top, by=("cluster",)).groupBy("cluster").agg(

@@ -86,3 +86,8 @@ def materialized_plans(monkeypatch, report, spark, tables):
 def test_stop_word_candidates_count_files_without_a_shuffle(spark, split_tables, monkeypatch):
     (plan,) = materialized_plans(monkeypatch, words.stop_word_candidates, spark, split_tables)
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_clusters_tokenize_texts_once(spark, split_tables, monkeypatch):
+    (plan,) = materialized_plans(monkeypatch, words.cluster_files_by_words, spark, split_tables)
+    assert plan.count("regexp_replace") == 1
