@@ -286,3 +286,11 @@ def test_several_shards_match_all_pairs(spark, monkeypatch):
     component = roots(np.argwhere(near).tolist(), range(400))
     found = {row.vec_id: row for row in linked_vectors(vectors).collect()}
     assert all(found[i].n_links == near[i].sum() - 1 and found[i].component_id == component[i] for i in range(400))
+
+
+def test_vectors_are_searched_in_few_cells(spark):
+    points = np.random.default_rng(3).standard_normal((3000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    groups = spark.createDataFrame([(v.tolist(), i, 1) for i, v in enumerate(points)], "unit array<double>, id long, copies long")
+    asked = [len(row.near) for row in vector_graph.in_cells(groups, 30).collect()]
+    assert len(asked) == 3000 and min(asked) >= 1 and sum(asked) < 3000 * 30 / 4
