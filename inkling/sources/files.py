@@ -166,8 +166,8 @@ def decompress_by_name(name: str, data: bytes) -> bytes:
     return data
 
 
-# Files leave a task in batches of about this size.
-BATCH_BYTES = 64 << 20
+# Files leave a task in batches of about this size. A task holds a batch several times over while it is passed on.
+BATCH_BYTES = 8 << 20
 
 
 def _read_bytes(batches: Iterator[pa.RecordBatch], decompress: bool, hold_back: bool) -> Iterator[pa.RecordBatch]:
@@ -196,8 +196,8 @@ def _read_bytes(batches: Iterator[pa.RecordBatch], decompress: bool, hold_back:
             rows.append((location, data, problem))
             size += len(data or b"")
             if size >= BATCH_BYTES:
-                yield batch(rows)
-                rows, size = [], 0
+                ready, rows, size = batch(rows), [], 0
+                yield ready
         if rows:
             yield batch(rows)
 

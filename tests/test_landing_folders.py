@@ -5,6 +5,7 @@ import gzip
 import os
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -91,3 +92,11 @@ def test_damaged_files_are_held_back(spark, tmp_path):
     assert set(os.listdir(f"{tmp_path}/in")) == {*bad, "processed"}
     with open(result.error_log_path, encoding="utf-8") as log:
         assert {line.split(": ")[0] for line in log} == {f"{tmp_path}/in/{name}" for name in bad}
+
+
+def test_files_are_passed_on_in_small_batches(tmp_path):
+    for i in range(8):
+        (tmp_path / f"{i}.txt").write_bytes(bytes([i]) * (3 << 20))
+    names = pa.RecordBatch.from_pydict({"path": [f"{tmp_path}/{i}.txt" for i in range(8)]})
+    sizes = [batch.nbytes for batch in files._read_bytes(iter([names]), decompress=False, hold_back=False)]
+    assert sum(sizes) >= 24 << 20 and max(sizes) < 12 << 20
