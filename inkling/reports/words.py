@@ -21,18 +21,22 @@ from inkling.sources.tables import read_listing
 _META = ("file_id", "bucket", "path", "source", "modified_at", "size_bytes")
 
 
-def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """``(keep..., text)`` for every ingestable file, blank ones included."""
+def pending_texts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file_id",), gathered: bool = False) -> DataFrame:
+    """``(keep..., text)`` for every ingestable file, blank ones included.
+
+    With ``gathered``, for reports whose tasks hold all their distinct tokens
+    in memory, the texts are dealt to as many tasks as their size calls for.
+    """
     listing = read_listing(spark, tables_dir)
     cols = sorted(set(keep) | {"file_id", "path", "content"})
     files = objects.ingestable_files(listing.select(*cols, "_src", "_row"))
-    files = objects.spread(files, listing)
+    files = objects.spread(files, listing, tasks=objects.tasks_for(listing) if gathered else None)
     return objects.with_text(files).select(*keep, "text")
 
 
 def pending_tokens(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Token rows of every pending file, with the listing columns named in ``keep``."""
-    return tokens.tokenize(pending_texts(spark, tables_dir, keep))
+    return tokens.tokenize(pending_texts(spark, tables_dir, keep, gathered=True))
 
 
 def word_count_all_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,13 +79,13 @@ def word_count_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each token per UTC day the files were written."""
-    dated = pending_texts(spark, tables_dir, ("modified_at",)).select(utc_date(F.col("modified_at")).alias("day"), "text")
+    dated = pending_texts(spark, tables_dir, ("modified_at",), gathered=True).select(utc_date(F.col("modified_at")).alias("day"), "text")
     return counts.count_per_element(tokens.tokenize(dated), by=("day",))
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each token, the number of files containing it."""
-    return counts.document_frequency(word_count_per_file(spark, tables_dir))
+    return counts.document_frequency(tokens.count_within_texts(pending_texts(spark, tables_dir, gathered=True)))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -99,7 +103,7 @@ def top_words_per_source(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def tfidf_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per file, the ``k`` tokens with the highest tf * ln(N / df); the empty token is ignored."""
-    per_file = objects.materialize(tokens.count_within_texts(pending_texts(spark, tables_dir)).where(F.col("name") != ""))
+    per_file = objects.materialize(tokens.count_within_texts(pending_texts(spark, tables_dir, gathered=True)).where(F.col("name") != ""))
     df = counts.document_frequency(per_file)
     n_files = per_file.select(F.count_distinct("file_id")).scalar()
     # The vocabulary is never sent whole to every task, and the per-file rows pass by without being sorted.

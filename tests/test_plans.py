@@ -91,3 +91,13 @@ def test_stop_word_candidates_count_files_without_a_shuffle(spark, split_tables,
 def test_clusters_tokenize_texts_once(spark, split_tables, monkeypatch):
     (plan,) = materialized_plans(monkeypatch, words.cluster_files_by_words, spark, split_tables)
     assert plan.count("regexp_replace") == 1
+
+
+def tasks_by_file(plan):
+    return [int(tasks) for tasks in re.findall(r"hashpartitioning\(file_id#\d+L?, (\d+)\)", plan)]
+
+
+@pytest.mark.parametrize("report", [words.document_frequency, words.word_count_all_pending])
+def test_large_texts_are_dealt_to_more_tasks(spark, split_tables, monkeypatch, report):
+    monkeypatch.setattr(words.objects, "TASK_BYTES", 20_000)
+    assert max(tasks_by_file(plan_of(report(spark, split_tables)))) > 16
