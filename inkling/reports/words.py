@@ -142,7 +142,7 @@ def vocabulary_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_word_candidates(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
     """Non-empty tokens found in at least ``min_share`` of the files that have tokens."""
-    per_file = objects.materialize(word_count_per_file(spark, tables_dir))
+    per_file = objects.materialize(tokens.count_within_texts(pending_texts(spark, tables_dir, gathered=True)).select("file_id", "name"))
     n_files = per_file.select(F.count_distinct("file_id")).scalar()
     df = counts.document_frequency(per_file.where(F.col("name") != ""))
     return df.where(F.col("files") >= n_files * F.lit(min_share)).select(

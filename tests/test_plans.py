@@ -101,3 +101,9 @@ def tasks_by_file(plan):
 def test_large_texts_are_dealt_to_more_tasks(spark, split_tables, monkeypatch, report):
     monkeypatch.setattr(words.objects, "TASK_BYTES", 20_000)
     assert max(tasks_by_file(plan_of(report(spark, split_tables)))) > 16
+
+
+def test_stop_word_candidates_deal_large_texts_to_more_tasks(spark, split_tables, monkeypatch):
+    monkeypatch.setattr(words.objects, "TASK_BYTES", 20_000)
+    (plan,) = materialized_plans(monkeypatch, words.stop_word_candidates, spark, split_tables)
+    assert max(tasks_by_file(plan)) > 16
