@@ -177,6 +177,7 @@ def _apart_in_groups(rows: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame
     """
     points = _unpacked(rows["box"], BOX_GROUPS)
     nodes, parts, groups = rows["node"].to_numpy(), rows["part"].to_numpy(), pd.factorize(rows["sig"])[0]
+    leads = rows["leads"].to_numpy(bool)
     # Documents of a group's largest component need not look for others: those look for them.
     sizes = pd.DataFrame({"group": groups, "part": parts}).value_counts(sort=False).rename("n").reset_index()
     largest = sizes.sort_values(["group", "n"]).drop_duplicates("group", keep="last")["part"].to_numpy()
@@ -186,7 +187,9 @@ def _apart_in_groups(rows: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame
     step = np.cumsum(np.bincount(groups)[groups[asking]]) // PAIRS_AT_ONCE
     for some in np.split(asking, np.flatnonzero(np.diff(step)) + 1):
         query, point, most = trees.search(some)
-        apart = parts[query] != parts[point]
+        # The rarest shingle that two alike sets share leads the smaller one, or both if they are of one size.
+        n, m = trees.totals[query], trees.totals[point]
+        apart = (parts[query] != parts[point]) & (leads[query] | (n > m)) & (leads[point] | (m > n))
         query, point, most = query[apart], point[apart], most[apart]
         pairs = pd.DataFrame({"query": query, "a": nodes[query], "b": nodes[point], "part": parts[point], "share": most / (trees.totals[query] + trees.totals[point])})
         if nearest:
@@ -230,7 +233,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     meets = F.when(F.col("blocks") > 1, F.filter(meets, lambda block: block != own)).otherwise(meets)
     dealt = dealt.select("*", F.explode(meets).alias("other"))
     sig = F.when(other.isNull(), F.col("sig")).otherwise(F.xxhash64("sig", F.least(own, other), F.greatest(own, other)))
-    return dealt.select(sig.alias("sig"), "part", "node")
+    return dealt.select(sig.alias("sig"), "part", "node", "leads")
 
 
 @F.pandas_udf(BooleanType())
@@ -294,9 +297,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     shared = store(shared_keys(texts.mapInArrow(sign, "sig long, node long, leads boolean"), "sig", "node", "leads", once=True), "shared-shingles")
     # A shingle that leads no document, like those of a template that all pages fill in differently, brings no alike ones together.
-    # A passage has several rare shingles, which the same documents share: one of them is enough.
+    # A passage has several rare shingles, which the same documents share: the rarest is enough, as it leads every document that one of them leads.
     members = shared.groupBy("sig").agg(F.count("*").alias("n"), F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"), F.max("leads").alias("leads")).where("leads")
-    shared = store(shared.drop("leads").join(members.groupBy("n", "x", "y").agg(F.min("sig").alias("sig")), "sig", "left_semi"), "shared-shingles")
+    known = docs.sparkSession.createDataFrame(common, "node long, n long").select(F.col("node").alias("sig"), F.col("n").alias("rank"))
+    # Hashes are in order as unsigned numbers.
+    order = F.struct(F.coalesce("rank", F.lit(0)), F.col("sig").bitwiseXOR(F.lit(-(1 << 63))))
+    members = members.join(F.broadcast(known), "sig", "left").groupBy("n", "x", "y").agg(F.min_by("sig", order).alias("sig"))
+    shared = store(shared.join(members, "sig", "left_semi"), "shared-shingles")
     nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("box").alias("box"), F.first(F.struct("point", "fine")).alias("counts"))
     nodes = store(nodes.join(shared.select("node").distinct(), "node"), "shingle-points")
 
@@ -332,8 +339,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # partner in each other component, which joins most of the rest, and in the end all that are possible.
     for nearest in (True, False):
         parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
-        apart = shared.select("sig", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        apart = _in_blocks(store(shared_keys(apart, "sig", "part", "node").drop("first"), "apart")).join(nodes.select("node", "box"), "node")
+        apart = shared.select("sig", "node", "leads").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        apart = _in_blocks(store(shared_keys(apart, "sig", "part", "node", "leads").drop("first"), "apart")).join(nodes.select("node", "box"), "node")
         found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long, part long, share double")
         if nearest:
             found = found.groupBy("a", "part").agg(F.max_by("b", "share").alias("b"))

@@ -294,3 +294,10 @@ def test_vectors_are_searched_in_few_cells(spark):
     groups = spark.createDataFrame([(v.tolist(), i, 1) for i, v in enumerate(points)], "unit array<double>, id long, copies long")
     asked = [len(row.near) for row in vector_graph.in_cells(groups, 30).collect()]
     assert len(asked) == 3000 and min(asked) >= 1 and sum(asked) < 3000 * 30 / 4
+
+
+def test_only_documents_that_a_shingle_leads_are_paired():
+    box = _packed(np.full(BOX_GROUPS, 2))
+    rows = pd.DataFrame({"sig": 7, "node": range(4), "part": range(4), "leads": [True, True, False, False], "box": [box] * 4})
+    found = pd.concat(shingle_join._apart_in_groups(rows, nearest=False))
+    assert {frozenset(pair) for pair in zip(found["a"], found["b"])} == {frozenset((0, 1))}
