@@ -4,7 +4,10 @@ Two such sets must share one of their rarest shingles, which the smaller set has
 among its very rarest, so only documents that do are ever compared. Shingles are also hashed into a few groups; the counts
 per group make each document a point, and the smaller counts of two points add
 up to the most that the documents can share. An R-tree over the points finds
-those that can share enough, and only these are compared shingle by shingle.
+those that can share enough. Each document also has a bit for each of many more
+groups, which says whether it has an odd number of shingles there. Where two
+documents' bits differ, one has a shingle that the other lacks, so many such
+bits part them. Only what is left is compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -25,11 +28,10 @@ from inkling.operators.objects import broadcast_if_small
 SHINGLE = 5
 # Documents link when 100 * shared >= SIMILAR * all.
 SIMILAR = 80
-GROUPS = 512
-# The trees keep these counts, sums of neighbouring groups.
-BOX_GROUPS = 128
-# Longer sets also keep finer counts, of four shingles a group or fewer.
-LONG = 4 * GROUPS
+# Groups of shingles whose counts the trees keep.
+BOX_GROUPS = 32
+# The fewest groups that have a bit each; larger sets have more, of two shingles or fewer.
+ODD_GROUPS = 512
 # Shingles known to be frequent come last in the order of rarity. Any such list
 # gives the same result; a longer one compares fewer documents.
 FREQUENT = 1 << 17
@@ -63,7 +65,7 @@ def _node(shingles: np.ndarray) -> int:
         return int(mixed(np.array([mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+def group_counts(shingles: np.ndarray, groups: int = BOX_GROUPS) -> np.ndarray:
     """How many shingles fall into each of ``groups`` (a power of two) equal ranges of hashes."""
     shift = np.uint64(65 - groups.bit_length())
     return np.bincount((shingles >> shift).astype(np.int64), minlength=groups)
@@ -81,18 +83,26 @@ def _unpacked(points: pd.Series, groups: int) -> np.ndarray:
     return np.stack([np.frombuffer(point, dtype=f"<u{len(point) // groups}").astype(np.uint32) for point in points])
 
 
-def _point(shingles: np.ndarray) -> bytes:
-    return _packed(group_counts(shingles))
+def odd_groups(shingles: np.ndarray) -> bytes:
+    """A bit for each group of shingles with equal last digits: whether their number is odd."""
+    groups = max(ODD_GROUPS, 1 << (len(shingles) // 2).bit_length())
+    counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits(counts.astype("u1") & 1).tobytes()
 
 
-def _box_point(shingles: np.ndarray) -> bytes:
-    return _packed(group_counts(shingles, BOX_GROUPS))
-
-
-def _fine_point(shingles: np.ndarray) -> bytes | None:
-    if len(shingles) <= LONG:
-        return None
-    return group_counts(shingles, 1 << (len(shingles) // 4).bit_length()).astype("u1").tobytes()
+def fewest_apart(odd: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of places (``a``, ``b``) in ``odd``, a number of shingles that only one of the two sets has, or fewer."""
+    widths = np.fromiter(map(len, odd), dtype=np.int64, count=len(odd))
+    least, apart = np.minimum(widths[a], widths[b]), np.zeros(len(a), dtype=np.int64)
+    for width in np.unique(least):
+        pairs = np.flatnonzero(least == width)
+        used, places = np.unique(np.r_[a[pairs], b[pairs]], return_inverse=True)
+        # The bits of a larger set are folded to the groups of the smaller one.
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(odd[i], dtype="<u8").reshape(-1, width // 8)) for i in used])
+        x, y = places[: len(pairs)], places[len(pairs) :]
+        for i in range(0, len(pairs), 4096):
+            apart[pairs[i : i + 4096]] = np.bitwise_count(bits[x[i : i + 4096]] ^ bits[y[i : i + 4096]]).sum(1, dtype=np.int64)
+    return apart
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +114,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(common), pa.int64())])
         sizes = np.r_[np.array([len(s) for s in sets], dtype=np.int64), counts]
         nodes = np.r_[np.array([_node(s) for s in sets], dtype=np.int64), common.view(np.int64)]
-        counts = [pa.array([make(s) for s in sets] + [None] * len(common), pa.binary()) for make in (_box_point, _point, _fine_point)]
+        boxes = pa.array([_packed(group_counts(s)) for s in sets] + [None] * len(common), pa.binary())
+        odd = pa.array([odd_groups(s) for s in sets] + [None] * len(common), pa.binary())
         frequent = pa.array(np.arange(len(nodes)) >= len(sets))
-        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), *counts, frequent], names=["doc_id", "n", "node", "box", "point", "fine", "frequent"])
+        yield pa.RecordBatch.from_arrays([docs, pa.array(sizes), pa.array(nodes), boxes, odd, frequent], names=["doc_id", "n", "node", "box", "odd", "frequent"])
 
 
 def rarest(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -191,6 +202,11 @@ def _apart_in_groups(rows: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame
         n, m = trees.totals[query], trees.totals[point]
         apart = (parts[query] != parts[point]) & (leads[query] | (n > m)) & (leads[point] | (m > n))
         query, point, most = query[apart], point[apart], most[apart]
+        if "odd" in rows:
+            total = trees.totals[query] + trees.totals[point]
+            most = np.minimum(most, (total - fewest_apart(rows["odd"].to_numpy(), query, point)) // 2)
+            fits = enough(most, total, 0)
+            query, point, most = query[fits], point[fits], most[fits]
         pairs = pd.DataFrame({"query": query, "a": nodes[query], "b": nodes[point], "part": parts[point], "share": most / (trees.totals[query] + trees.totals[point])})
         if nearest:
             pairs = pairs.sort_values("share", ascending=False, kind="stable").drop_duplicates(["query", "part"])
@@ -247,23 +263,14 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _most_shared(a: bytes, b: bytes) -> int:
-    """The most that two sets share by their fine counts; the finer of them is added up to the other's groups."""
-    x, y = (np.frombuffer(c, dtype="u1").astype(np.int64) for c in (a, b))
-    groups = min(len(x), len(y))
-    return int(np.minimum(x.reshape(groups, -1).sum(1), y.reshape(groups, -1).sum(1)).sum())
-
-
 @F.pandas_udf(DoubleType())
-def _likeness(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
-    """The largest part that two sets, given by their counts, can share; 0 if that is not enough."""
-    if not len(a):
-        return pd.Series([], dtype=float)
-    x, y = (_unpacked(s["point"], GROUPS) for s in (a, b))
-    most, n, m = np.minimum(x, y).sum(1).astype(np.int64), x.sum(1).astype(np.int64), y.sum(1).astype(np.int64)
-    for i in np.flatnonzero(enough(most, n, m) & a["fine"].notna().to_numpy() & b["fine"].notna().to_numpy()):
-        most[i] = _most_shared(a["fine"][i], b["fine"][i])
-    return pd.Series(np.where(enough(most, n, m), most / (n + m), 0.0))
+def _likeness(n: pd.Series, m: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+    """The largest part that sets of ``n`` and ``m`` shingles with the bits ``x`` and ``y`` can share; 0 if that is not enough."""
+    total = (n + m).to_numpy()
+    places = np.arange(len(total))
+    most = (total - fewest_apart(np.r_[x.to_numpy(), y.to_numpy()], places, places + len(total))) // 2
+    most = np.minimum(most, np.minimum(n, m).to_numpy())
+    return pd.Series(np.where(enough(most, total, 0), most / np.maximum(total, 1), 0.0))
 
 
 def lower_ascii(text: Column) -> Column:
@@ -280,7 +287,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     a ``doc_id`` have none. Equal sets are treated as one document until the end.
     """
     texts = docs.select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("words"))
-    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, box binary, point binary, fine binary, frequent boolean"), "shingle-sets")
+    described = store(texts.mapInArrow(_describe, "doc_id long, n long, node long, box binary, odd binary, frequent boolean"), "shingle-sets")
     common = described.where("frequent").groupBy("node").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas()
     frequent = common["node"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
@@ -304,15 +311,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     order = F.struct(F.coalesce("rank", F.lit(0)), F.col("sig").bitwiseXOR(F.lit(-(1 << 63))))
     members = members.join(F.broadcast(known), "sig", "left").groupBy("n", "x", "y").agg(F.min_by("sig", order).alias("sig"))
     shared = store(shared.join(members, "sig", "left_semi"), "shared-shingles")
-    nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("box").alias("box"), F.first(F.struct("point", "fine")).alias("counts"))
+    nodes = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "odd")).alias("bits"), F.first("box").alias("box"))
     nodes = store(nodes.join(shared.select("node").distinct(), "node"), "shingle-points")
 
     of = lambda table, side, column: table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
 
     def likely(pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` whose counts allow them to be alike, with the largest part they can share."""
-        pairs = pairs.join(of(nodes, "a", "counts"), "a").join(of(nodes, "b", "counts"), "b")
-        return pairs.withColumn("share", _likeness("counts_a", "counts_b")).drop("counts_a", "counts_b").where("share > 0")
+        """The ``pairs`` whose bits allow them to be alike, with the largest part they can share."""
+        pairs = pairs.join(of(nodes, "a", "bits"), "a").join(of(nodes, "b", "bits"), "b")
+        return pairs.withColumn("share", _likeness("bits_a.n", "bits_b.n", "bits_a.odd", "bits_b.odd")).drop("bits_a", "bits_b").where("share > 0")
 
     def alike(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are alike, compared shingle by shingle."""
@@ -340,12 +347,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     for nearest in (True, False):
         parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
         apart = shared.select("sig", "node", "leads").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        apart = _in_blocks(store(shared_keys(apart, "sig", "part", "node", "leads").drop("first"), "apart")).join(nodes.select("node", "box"), "node")
+        apart = _in_blocks(store(shared_keys(apart, "sig", "part", "node", "leads").drop("first"), "apart")).join(nodes.select("node", "box", "bits.odd"), "node")
         found = apart.repartition("sig").sortWithinPartitions("sig").mapInPandas(_search_groups(nearest), "a long, b long, part long, share double")
         if nearest:
             found = found.groupBy("a", "part").agg(F.max_by("b", "share").alias("b"))
-        pairs = likely(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        links = store(links.unionByName(alike(pairs)), "links")
+        links = store(links.unionByName(alike(found)), "links")
     # Documents stand for their sets from here on: the smallest doc_id names a component.
     parts = connected_components(links).withColumnRenamed("id", "node").withColumnRenamed("component", "part")
     members = described.select("doc_id", "n", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))

@@ -13,7 +13,7 @@ from inkling.llm.line_spread import remove_shared_lines
 from inkling.llm.perspectives import END, render, speaker_perspectives
 from inkling.llm.quality import document_quality, fit_quality, isotonic, quality_score
 from inkling.llm.repeated_passages import picked_phrases, remove_repeated_passages
-from inkling.llm.shingle_join import BOX_GROUPS, CountTrees, _packed, _unpacked, enough, group_counts, leading, rarest, similar_documents
+from inkling.llm.shingle_join import BOX_GROUPS, CountTrees, _packed, _unpacked, enough, fewest_apart, group_counts, leading, odd_groups, rarest, similar_documents
 from inkling.llm.vector_graph import linked_vectors
 
 # All texts here are made up for the tests.
@@ -301,3 +301,23 @@ def test_only_documents_that_a_shingle_leads_are_paired():
     rows = pd.DataFrame({"sig": 7, "node": range(4), "part": range(4), "leads": [True, True, False, False], "box": [box] * 4})
     found = pd.concat(shingle_join._apart_in_groups(rows, nearest=False))
     assert {frozenset(pair) for pair in zip(found["a"], found["b"])} == {frozenset((0, 1))}
+
+
+def test_long_documents_that_share_a_passage_are_not_paired():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 2**63, 60).astype(np.uint64)
+    sets = [np.unique(np.r_[passage, rng.integers(0, 2**63, 5000).astype(np.uint64)]) for _ in range(40)]
+    sets.append(np.unique(np.r_[sets[0][:4900], rng.integers(0, 2**63, 300).astype(np.uint64)]))
+    rows = pd.DataFrame({"sig": 7, "node": range(41), "part": range(41), "leads": True, "box": [_packed(group_counts(s)) for s in sets], "odd": [odd_groups(s) for s in sets]})
+    found = pd.concat(shingle_join._apart_in_groups(rows, nearest=False))
+    assert {frozenset(pair) for pair in zip(found["a"], found["b"])} == {frozenset((0, 40))}
+
+
+def test_odd_groups_never_part_sets_more_than_they_differ():
+    rng = np.random.default_rng(6)
+    whole = rng.integers(0, 2**63, 9000).astype(np.uint64)
+    sets = [whole[int(rng.integers(0, 300)) : int(rng.choice([301, 700, 2040, 2060, 4500, 9000]))] for _ in range(60)]
+    a, b = (side.ravel() for side in np.indices((60, 60)))
+    apart = fewest_apart(np.array([odd_groups(s) for s in sets], dtype=object), a, b)
+    differ = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    assert (apart <= differ).all() and (apart[a == b] == 0).all() and apart.max() > 500
