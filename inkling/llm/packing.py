@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkling.llm.common import read_table, store
+from inkling.llm.common import in_small_batches, read_table, store
 
 CAPACITY = 4096
 END_ID = 1
@@ -215,6 +215,7 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(plan), dtype=np.int64).reshape(-1, 5)
 
 
+@in_small_batches
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id, piece, length`` and any other columns).
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkling.llm.common import read_table, store
+from inkling.llm.common import in_small_batches, read_table, store
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -86,6 +86,7 @@ def isotonic(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat([p[0] for p in pools], [int(p[2]) for p in pools])
 
 
+@in_small_batches
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> QualityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id`` and a 0/1 column) marks.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from inkling.llm.common import list_column, mixed, read_table, sequence_hashes, shared_keys, sliced, store, word_hashes
+from inkling.llm.common import in_small_batches, list_column, mixed, read_table, sequence_hashes, shared_keys, sliced, store, word_hashes
 from inkling.llm.components import connected_components
 from inkling.operators.objects import broadcast_if_small
 
@@ -277,6 +277,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+@in_small_batches
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (64-bit ``doc_id``, ``text``).
 

@@ -3,10 +3,12 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from inkling.llm import shingle_join, vector_graph
-from inkling.llm.common import shared_keys
+from inkling.llm.common import BATCH_BYTES, in_small_batches, shared_keys
 from inkling.llm.components import connected_components
 from inkling.llm.contamination import find_leaks
 from inkling.llm.line_spread import remove_shared_lines
@@ -321,3 +323,16 @@ def test_odd_groups_never_part_sets_more_than_they_differ():
     apart = fewest_apart(np.array([odd_groups(s) for s in sets], dtype=object), a, b)
     differ = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
     assert (apart <= differ).all() and (apart[a == b] == 0).all() and apart.max() > 500
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    @in_small_batches
+    def largest(df):
+        return max(row.size for row in df.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect())
+
+    assert largest(texts) <= 1.1 * BATCH_BYTES
+    assert spark.conf.get(name, None) == before
