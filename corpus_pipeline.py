@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkling.llm.common import read_table, store
+from inkling.llm.common import in_small_batches, read_table, store
 from inkling.llm.contamination import find_leaks
 from inkling.llm.line_spread import remove_shared_lines
 from inkling.llm.packing import pack_documents
@@ -22,7 +22,8 @@ from inkling.llm.shingle_join import similar_documents
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that look like those labelled as bad."""
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(quality_score(model, F.col("text")) >= GOOD)
+    # Stored here, as the limit on what Python gets at once would not hold for rows computed later.
+    return in_small_batches(store)(docs.where(quality_score(model, F.col("text")) >= GOOD), "good-documents")
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

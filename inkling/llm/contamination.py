@@ -19,6 +19,9 @@ MASKS = ("1110111", "11100010011", "1011111")
 # Words on each side of a seed that are compared.
 REACH = 32
 SPAN = max(map(len, MASKS))
+# Places of a text that are looked up together. Each comes with a copy of the words around
+# them all, so that a long text is not copied once for every word.
+STRETCH = 128
 # A leak agrees in this many words more than it differs in: about half the words of
 # a short item, between these bounds. Of 15 words with every fourth replaced, 7 remain.
 SHORT_SCORE, MIN_SCORE = 7, 10
@@ -32,9 +35,22 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.hash(w))
 
 
+def _stretches(df: DataFrame, *columns: str) -> DataFrame:
+    """``hashes`` in stretches of ``STRETCH`` places, with all words compared around them; the places begin at ``first``."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - 1, F.lit(0)), F.lit(STRETCH))
+
+    def stretch(start: Column) -> Column:
+        first = F.least(start, F.lit(REACH))
+        return F.struct(F.slice("hashes", start - first + 1, first + STRETCH + SPAN + REACH).alias("hashes"), first.alias("first"))
+
+    return df.select(*columns, F.inline_outer(F.transform(starts, stretch)))
+
+
 def _seeds(df: DataFrame, *columns: str) -> DataFrame:
-    """A row for each place and mask: ``columns``, ``hashes``, the place ``at`` and the ``seed``."""
-    places = df.select(*columns, "hashes", F.posexplode_outer("hashes").alias("at", "_word")).where("at is not null")
+    """A row for each place and mask: ``columns``, the ``hashes`` around it, the place ``at`` in them and the ``seed``."""
+    end = F.least(F.size("hashes"), F.col("first") + STRETCH)
+    at = F.when(end > F.col("first"), F.sequence("first", end - 1))
+    places = _stretches(df, *columns).select(*columns, "hashes", F.explode_outer(at).alias("at")).where("at is not null")
     seeds = []
     for number, mask in enumerate(MASKS):
         # Beyond the last word get() is null; a seed needs all its words.

@@ -21,10 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from inkling.llm.common import in_small_batches, read_table, store
 
@@ -239,16 +237,15 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = pieces.withColumn("_rank", rank).join(starts, ["length", "_group"]).withColumn("_rank", F.col("_rank") + F.col("_first"))
     names = [c for c in pieces.columns if c != "_group"]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, nth = (batch.column(c).to_numpy().astype(np.int64) for c in ("length", "_rank"))
-            row = plan[np.searchsorted(keys, length * (1 << 48) + nth, side="right") - 1]
-            nth = nth - row[:, 1]
-            places = [pa.array(row[:, 3] + nth // row[:, 2]), pa.array(row[:, 4] + nth % row[:, 2] * length)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *places], names=[*names, "sequence_id", "offset"])
-
-    out = T.StructType([*(pieces.schema[c] for c in names), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.select(*names, "_rank").mapInArrow(place, out)
+    # Only lengths and ranks go through Python; the token ids stay where they are.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, nth = length.to_numpy(np.int64), rank.to_numpy(np.int64)
+        row = plan[np.searchsorted(keys, length * (1 << 48) + nth, side="right") - 1]
+        nth = nth - row[:, 1]
+        return pd.DataFrame({"sequence_id": row[:, 3] + nth // row[:, 2], "offset": row[:, 4] + nth % row[:, 2] * length})
+
+    return ranked.withColumn("_place", place("length", "_rank")).select(*names, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str | None = None, capacity: int = CAPACITY) -> DataFrame:

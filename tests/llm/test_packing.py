@@ -86,3 +86,11 @@ def test_repeat_counts_recover_a_mixture():
 
 def test_the_tokenizer_folder_is_named_by_the_environment():
     assert default_tokenizer().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_token_ids_are_placed_without_python(spark):
+    docs = spark.createDataFrame([(i, "some words " * i) for i in range(40)], "doc_id long, text string")
+    packed = pack_documents(docs, capacity=64)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "MapInPandas" not in plan
+    check_places(packed.collect(), 64)

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_good_documents
 from inkling.llm import shingle_join, vector_graph
 from inkling.llm.common import BATCH_BYTES, in_small_batches, shared_keys
 from inkling.llm.components import connected_components
-from inkling.llm.contamination import find_leaks
+from inkling.llm.contamination import MASKS, REACH, SPAN, STRETCH, _seeds, find_leaks
 from inkling.llm.line_spread import remove_shared_lines
 from inkling.llm.perspectives import END, render, speaker_perspectives
 from inkling.llm.quality import document_quality, fit_quality, isotonic, quality_score
@@ -157,6 +158,23 @@ def test_leaks_are_found_through_replaced_words(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_anywhere_in_a_long_text(spark):
+    passage = " ".join(f"leaked{i}" for i in range(20))
+    # Made-up words, so that nothing but the passage agrees.
+    filler = lambda first, n: " ".join(f"w{first + i}" for i in range(n))
+    rows = [(n, f"{filler(0, n)} {passage} {filler(n, 300 - n)}") for n in range(0, 300, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(n, 1, 20) for n, _ in rows]
+
+
+def test_a_long_text_is_not_copied_for_each_of_its_words(spark):
+    text = spark.range(1).select(F.expr("transform(sequence(1, 5000), i -> hash(i))").alias("hashes"))
+    places, longest = _seeds(text).agg(F.count("*"), F.max(F.size("hashes"))).first()
+    assert places == sum(5001 - len(mask) for mask in MASKS)
+    assert longest <= STRETCH + 2 * REACH + SPAN
+
+
 @pytest.mark.parametrize("every", [4, 5])
 def test_short_items_are_found_wherever_words_are_replaced(spark, every):
     rng = random.Random(every)
@@ -336,3 +354,14 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
     assert largest(texts) <= 1.1 * BATCH_BYTES
     assert spark.conf.get(name, None) == before
+
+
+def test_good_documents_are_not_scored_again_by_later_steps(spark, tmp_path):
+    rng = random.Random(3)
+    # Made-up rows of marks stand for bad pages.
+    rows = [(i, prose(rng, 60) if i % 2 else "|| ## 12 == " * rng.randint(5, 40)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.selectExpr("doc_id", "doc_id % 2 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = keep_good_documents(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == rows[1::2]
+    assert "Python" not in kept._jdf.queryExecution().executedPlan().toString()
